@@ -33,7 +33,7 @@ def set_bit_positions(words: Column, n_words: int) -> Column:
     """Ascending array of the positions of one bits (bit i worth 2^i)."""
     return F.filter(
         F.sequence(F.lit(0), F.lit(n_words * 64 - 1)),
-        lambda i: F.shiftrightunsigned(
-            F.element_at(words, F.floor(i / 64).cast("int") + 1), i % 64
+        lambda i: F.call_function(
+            "shiftrightunsigned", F.element_at(words, F.floor(i / 64).cast("int") + 1), i % 64
         ).bitwiseAND(F.lit(1)) == 1,
     )
