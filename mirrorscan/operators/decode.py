@@ -14,6 +14,7 @@ Outputs:
 ``pixels``          decoded samples, row by row, channels in stored order
 ``gray``            8-bit gray grid, width*height bytes
 ``resized8``        the 9 x 8 grid the size-8 fingerprint compares
+``grid32``          the 33 x 32 grid the size-32 fingerprint compares
 ``content_length``  byte length of the content (null when missing)
 ``content_sha``     SHA-256 of non-empty content, for byte-identity grouping
 ``pixel_sha``       SHA-256 of (width, height, channels, pixels) of valid images
@@ -41,6 +42,7 @@ OUTPUT_TYPES = {
     "pixels": T.BinaryType(),
     "gray": T.BinaryType(),
     "resized8": T.BinaryType(),
+    "grid32": T.BinaryType(),
     "content_length": T.LongType(),
     "content_sha": T.BinaryType(),
     "pixel_sha": T.BinaryType(),
@@ -59,6 +61,7 @@ _ARROW_TYPES = {
     "pixels": pa.binary(),
     "gray": pa.binary(),
     "resized8": pa.binary(),
+    "grid32": pa.binary(),
     "content_length": pa.int64(),
     "content_sha": pa.binary(),
     "pixel_sha": pa.binary(),
@@ -97,12 +100,14 @@ def _row_outputs(content, outputs):
         head = struct.pack(">III", decoded.width, decoded.height, decoded.channels)
         values["pixel_sha"] = hashlib.sha256(head + pixels.tobytes()).digest()
     gray = None
-    if any(k in values for k in ("gray", "resized8", "fp8", "words8", "fp32", "words32")):
+    if any(k in values for k in ("gray", "resized8", "grid32", "fp8", "words8", "fp32", "words32")):
         gray = dhash.to_gray(pixels)
     if "gray" in values:
         values["gray"] = gray.tobytes()
     if "resized8" in values:
         values["resized8"] = dhash.resize(gray, 9, 8).tobytes()
+    if "grid32" in values:
+        values["grid32"] = dhash.resize(gray, 33, 32).tobytes()
     if "fp8" in values or "words8" in values:
         text, words = dhash.fingerprint(gray, 8)
         values["fp8"] = text if "fp8" in values else None
