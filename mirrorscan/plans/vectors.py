@@ -55,9 +55,16 @@ def vector_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_vector_search(spark: SparkSession, root: str) -> DataFrame:
-    """About five nearest neighbours per embedding, reading only its nearest partitions."""
-    return vx.knn(current_vectors(spark, root).select("image_id", "embedding"), NEIGHBOURS, exact=False,
-                  probes=3, probe_fraction=APPROX_PROBE_FRACTION)
+    """About five nearest neighbours per embedding, reading only its nearest partitions.
+
+    Near copies (within the near-copy distance) are found exactly and merged
+    in, so an image with a near copy always gets it.
+    """
+    from mirrorscan.operators.matching import top_k
+    vecs = current_vectors(spark, root).select("image_id", "embedding")
+    probed = vx.knn(vecs, NEIGHBOURS, exact=False, probes=3, probe_fraction=APPROX_PROBE_FRACTION)
+    merged = probed.drop("rank").unionByName(vx.within(vecs, NEAR_COPY)).dropDuplicates(["image_id", "neighbor_id"])
+    return top_k(merged, ["image_id"], ["distance", "neighbor_id"], NEIGHBOURS, "rank")
 
 
 def vector_near_copies(spark: SparkSession, root: str) -> DataFrame:

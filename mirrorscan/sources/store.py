@@ -4,8 +4,8 @@ Indexes, vector tables, audit logs and derived caches live below the folder the
 session names in ``spark.checkpoint.dir`` (a shared, fault-tolerant file system
 on a cluster). Each write goes to a fresh version folder::
 
-    <root>/<name>/v=<stamp>-<id>/_params/   one-row JSON of parameters
-    <root>/<name>/v=<stamp>-<id>/data/      Parquet, with Spark's _SUCCESS marker
+    <root>/<name>/v=<stamp>-<tag>-<id>/_params/   one-row JSON of parameters
+    <root>/<name>/v=<stamp>-<tag>-<id>/data/      Parquet, with Spark's _SUCCESS marker
 
 A version is complete once ``data/_SUCCESS`` exists, so a job stopped half-way
 leaves an incomplete folder that readers ignore, and a rerun writes one new
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import tempfile
 import time
 import uuid
 
@@ -29,12 +30,19 @@ CODE_VERSION = "1"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by spark.checkpoint.dir."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by spark.checkpoint.dir.
+
+    A cluster session must name one. A local session without it gets a fresh
+    scratch folder for this run, so single-machine trials need no setup.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
 
 
