@@ -19,10 +19,10 @@ from mirrorscan.sources import store
 from mirrorscan.sources.tables import IMAGES, TAKEDOWN_REQUESTS, table_path
 from mirrorscan.streaming import sink
 
-REGISTERED = "image_id long, owner_id long, registered_at timestamp, fp string, batch long"
-QUARANTINED = "image_id long, bucket string, object_key string, reason string, batch long"
-OUTCOMES = "request_id long, image_id long, requester_id long, outcome string, batch long"
-TOMBSTONES = "image_id long, request_id long, batch long"
+REGISTERED = "image_id long, owner_id long, registered_at timestamp, fp string, seq long"
+QUARANTINED = "image_id long, bucket string, object_key string, reason string, seq long"
+OUTCOMES = "request_id long, image_id long, requester_id long, outcome string, seq long"
+TOMBSTONES = "image_id long, request_id long, seq long"
 
 
 def _stream(spark: SparkSession, schema, source: str, glob: str | None, max_files: int | None):
@@ -53,12 +53,12 @@ class Registrations:
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("image_id", "bucket", "object_key", "owner_id", "registered_at", "content")
         feats = image_features(rows, ("reason", "fp32")).dropDuplicates(["image_id"])
-        feats = feats.withColumn("batch", F.lit(batch_id).cast("long")).checkpoint(eager=True)
+        feats = feats.withColumn("seq", F.lit(batch_id).cast("long")).checkpoint(eager=True)
         sink.write_attempt(feats.filter(F.col("reason").isNull())
-                           .select("image_id", "owner_id", "registered_at", F.col("fp32").alias("fp"), "batch"),
+                           .select("image_id", "owner_id", "registered_at", F.col("fp32").alias("fp"), "seq"),
                            f"{self.root}/index", batch_id)
         sink.write_attempt(feats.filter(F.col("reason").isNotNull())
-                           .select("image_id", "bucket", "object_key", "reason", "batch"),
+                           .select("image_id", "bucket", "object_key", "reason", "seq"),
                            f"{self.root}/quarantine", batch_id)
 
     def run(self) -> None:
@@ -66,7 +66,7 @@ class Registrations:
              f"{self.root}/checkpoint")
 
     def index(self) -> DataFrame:
-        return sink.read_table(self.spark, f"{self.root}/index", REGISTERED, key=["image_id"], latest_by="batch")
+        return sink.read_table(self.spark, f"{self.root}/index", REGISTERED, key=["image_id"], latest_by="seq")
 
 
 def stream_index_registrations(spark: SparkSession, root: str) -> DataFrame:
@@ -106,8 +106,8 @@ class Takedowns:
                    .when(F.col("_gone").isNotNull() | (F.col("request_id") != F.col("_first")), "already_removed")
                    .otherwise("removed"))
         out = r.select("request_id", "image_id", "requester_id", outcome.alias("outcome"),
-                       F.lit(batch_id).cast("long").alias("batch")).checkpoint(eager=True)
-        sink.write_attempt(out.filter(F.col("outcome") == "removed").select("image_id", "request_id", "batch"),
+                       F.lit(batch_id).cast("long").alias("seq")).checkpoint(eager=True)
+        sink.write_attempt(out.filter(F.col("outcome") == "removed").select("image_id", "request_id", "seq"),
                            f"{self.root}/tombstones", batch_id)
         sink.write_attempt(out, f"{self.root}/outcomes", batch_id)
 

@@ -47,7 +47,10 @@ def read_table(spark: SparkSession, table: str, schema: str, key: list[str] | No
     paths = complete_attempts(spark, table)
     if not paths:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).parquet(*paths)
+    # attempt folders are partition directories of the table root
+    full = f"{schema}, batch long, attempt string"
+    rows = spark.read.schema(full).option("basePath", table).parquet(*paths)
+    rows = rows.select(*[f.name for f in spark.createDataFrame([], schema).schema.fields])
     if not key:
         return rows
     if latest_by:
