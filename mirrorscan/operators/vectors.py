@@ -172,7 +172,7 @@ def _scan(pairs: DataFrame, points: DataFrame, members: DataFrame, dim: int,
 
 
 def knn(vectors: DataFrame, k: int = 5, exact: bool = True, probes: int = 3, n_parts: int | None = None,
-        dim: int = DIM, probe_fraction: float | None = None) -> DataFrame:
+        dim: int = DIM, probe_fraction: float | None = None, partitions=None) -> DataFrame:
     """k nearest other vectors of every vector: (image_id, neighbor_id, distance, rank).
 
     Ties are broken by the smaller neighbor_id. The first scan reads the
@@ -181,7 +181,7 @@ def knn(vectors: DataFrame, k: int = 5, exact: bool = True, probes: int = 3, n_p
     hold a closer vector.
     """
     from mirrorscan.operators.matching import top_k
-    members, centroids = partition_vectors(vectors, n_parts, dim=dim)
+    members, centroids = partitions or partition_vectors(vectors, n_parts, dim=dim)
     if probe_fraction:
         probes = max(probes, math.ceil(centroids.count() * probe_fraction))
     first = _nearest_parts(members, centroids, probes, dim)
@@ -196,9 +196,10 @@ def knn(vectors: DataFrame, k: int = 5, exact: bool = True, probes: int = 3, n_p
     return top_k(_scan(reach, members, members, dim, k=k), ["image_id"], ["distance", "neighbor_id"], k, "rank")
 
 
-def within(vectors: DataFrame, threshold: float, n_parts: int | None = None, dim: int = DIM) -> DataFrame:
+def within(vectors: DataFrame, threshold: float, n_parts: int | None = None, dim: int = DIM,
+           partitions=None) -> DataFrame:
     """All ordered pairs (image_id, neighbor_id, distance) with squared distance <= threshold."""
-    members, centroids = partition_vectors(vectors, n_parts, dim=dim)
+    members, centroids = partitions or partition_vectors(vectors, n_parts, dim=dim)
     reach = _reachable_parts(members.select("image_id", "embedding"), centroids,
                              F.lit(math.sqrt(threshold) + 1e-9), dim)
     return _scan(reach, members, members, dim, threshold=threshold)

@@ -37,6 +37,21 @@ def current_vectors(spark: SparkSession, root: str) -> DataFrame:
     return store.read_version(spark, path or _write_vectors(spark, root))
 
 
+def vector_partitions(spark: SparkSession, root: str):
+    """k-means partitions of the current vector table, fitted once per table version."""
+    path = store.latest_version(spark, _vector_table_name(spark, root), tag="load") or _write_vectors(spark, root)
+    name = "vector_partitions/" + path.rstrip("/").split("/")[-2] + "/" + path.rstrip("/").split("/")[-1]
+    members_path = store.latest_version(spark, name, tag="members")
+    if members_path is None:
+        members, centroids = vx.partition_vectors(store.read_version(spark, path).select("image_id", "embedding"))
+        store.write_version(centroids, name, {"vectors": path}, tag="centroids")
+        members_path = store.write_version(members, name, {"vectors": path}, tag="members")
+    centroids_path = store.latest_version(spark, name, tag="centroids")
+    cents = store.read_version(spark, centroids_path).collect()  # one row per partition
+    centroids = spark.createDataFrame(cents, "part int, centroid array<double>, radius double")
+    return store.read_version(spark, members_path), centroids
+
+
 def load_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Validate embeddings and store one current vector per image."""
     return store.read_version(spark, _write_vectors(spark, root))
@@ -51,7 +66,8 @@ def vector_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def vector_search(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest other images of every stored embedding, exactly."""
-    return vx.knn(current_vectors(spark, root).select("image_id", "embedding"), NEIGHBOURS, exact=True)
+    return vx.knn(current_vectors(spark, root).select("image_id", "embedding"), NEIGHBOURS, exact=True,
+                  partitions=vector_partitions(spark, root))
 
 
 def approx_vector_search(spark: SparkSession, root: str) -> DataFrame:
@@ -62,15 +78,17 @@ def approx_vector_search(spark: SparkSession, root: str) -> DataFrame:
     """
     from mirrorscan.operators.matching import top_k
     vecs = current_vectors(spark, root).select("image_id", "embedding")
-    probed = vx.knn(vecs, NEIGHBOURS, exact=False, probes=3, probe_fraction=APPROX_PROBE_FRACTION)
-    merged = probed.drop("rank").unionByName(vx.within(vecs, NEAR_COPY)).dropDuplicates(["image_id", "neighbor_id"])
+    parts = vector_partitions(spark, root)
+    probed = vx.knn(vecs, NEIGHBOURS, exact=False, probes=3, probe_fraction=APPROX_PROBE_FRACTION, partitions=parts)
+    merged = probed.drop("rank").unionByName(vx.within(vecs, NEAR_COPY, partitions=parts)).dropDuplicates(
+        ["image_id", "neighbor_id"])
     return top_k(merged, ["image_id"], ["distance", "neighbor_id"], NEIGHBOURS, "rank")
 
 
 def vector_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Per embedding: how many others lie within the near-copy distance, and the nearest."""
     vecs = current_vectors(spark, root).select("image_id", "embedding")
-    pairs = vx.within(vecs, NEAR_COPY)
+    pairs = vx.within(vecs, NEAR_COPY, partitions=vector_partitions(spark, root))
     per = pairs.groupBy("image_id").agg(
         F.count(F.lit(1)).alias("n_close"),
         F.min(F.struct("distance", "neighbor_id")).alias("_best"))
