@@ -9,8 +9,8 @@ the partitions whose lower bound does not exceed that bound. Range search uses
 the threshold itself as the bound. The approximate search stops after the
 first scan.
 
-The centroid table is the only broadcast side; its size is the number of
-partitions, a parameter, not the data.
+The centroids are the only broadcast data; their number is the number of
+partitions, capped by a parameter, not by the data.
 """
 
 from __future__ import annotations
@@ -66,11 +66,17 @@ def partition_vectors(vectors: DataFrame, n_parts: int | None = None, seed: int
         return empty_m, empty_c
     if n_parts is None:
         n_parts = max(1, min(4096, int(math.sqrt(max(n, 1)) / 2)))
-    feats = vectors.select("image_id", "embedding", array_to_vector("embedding").alias("features"))
-    model = KMeans(k=n_parts, seed=seed, maxIter=20, featuresCol="features", predictionCol="part").fit(feats)
-    cents = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
+    if n_parts <= 1:
+        # k-means needs two clusters; one partition is centred on the mean
+        mean = vectors.agg(F.array(*[F.avg(F.col("embedding")[i].cast("double")) for i in range(dim)]).alias("c"))
+        cents = [(0, [float(x) for x in mean.first()["c"]])]
+        members = vectors.select("image_id", "embedding", F.lit(0).alias("part"))
+    else:
+        feats = vectors.select("image_id", "embedding", array_to_vector("embedding").alias("features"))
+        model = KMeans(k=n_parts, seed=seed, maxIter=20, featuresCol="features", predictionCol="part").fit(feats)
+        cents = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
+        members = model.transform(feats).select("image_id", "embedding", F.col("part").cast("int"))
     centroids = spark.createDataFrame(cents, "part int, centroid array<double>")
-    members = model.transform(feats).select("image_id", "embedding", F.col("part").cast("int"))
     members = members.join(F.broadcast(centroids), "part").withColumn(
         "to_centre", F.sqrt(sq_distance(F.col("embedding"), F.col("centroid"), dim))).drop("centroid")
     members = members.checkpoint(eager=True)
@@ -82,25 +88,62 @@ def partition_vectors(vectors: DataFrame, n_parts: int | None = None, seed: int
     return members, centroids
 
 
-def _reachable_parts(points: DataFrame, centroids: DataFrame, bound: Column, dim: int) -> DataFrame:
-    """(image_id, part) for partitions whose lower bound does not exceed ``bound``.
+def _centroid_broadcast(centroids: DataFrame):
+    """The centroid table as NumPy arrays in a broadcast variable (one row per partition)."""
+    import numpy as np
+    rows = sorted(centroids.select("part", "centroid", "radius").collect())
+    parts = np.array([r["part"] for r in rows], dtype=np.int32)
+    cents = np.array([r["centroid"] for r in rows], dtype=np.float64).reshape(len(rows), -1)
+    radius = np.array([r["radius"] for r in rows], dtype=np.float64)
+    return centroids.sparkSession.sparkContext.broadcast((parts, cents, radius))
+
 
-    The centroid table is broadcast, and bounds are filtered in the same task
-    that computes them, so the point-by-partition matrix is never stored.
+def _part_lists(points: DataFrame, centroids: DataFrame, probes: int | None = None) -> DataFrame:
+    """(image_id, part) for each point: its ``probes`` nearest partitions, or with
+    ``probes=None`` every partition whose lower bound does not exceed the point's ``bound``.
+
+    Each task measures its points against the broadcast centroids in one matrix
+    product per Arrow batch, so the point-by-partition matrix is never shuffled
+    or stored.
     """
-    cand = points.join(F.broadcast(centroids))
-    d = F.sqrt(sq_distance(F.col("embedding"), F.col("centroid"), dim))
-    lower = F.greatest(d - F.col("radius"), F.lit(0.0))
-    return cand.filter(lower <= bound).select("image_id", "part")
+    import numpy as np
+    import pandas as pd
+    bc = _centroid_broadcast(centroids)
+    # a lower bound computed in the expanded form may be a rounding error too
+    # high; the slack only lets a few more partitions through, never fewer
+    slack = 1e-7
+
+    def run(batches):
+        parts, cents, radius = bc.value
+        c2 = (cents * cents).sum(1)
+        for pdf in batches:
+            if pdf.empty or parts.size == 0:
+                continue
+            x = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
+            d = np.sqrt(np.maximum((x * x).sum(1)[:, None] + c2[None, :] - 2.0 * x @ cents.T, 0.0))
+            ids = pdf["image_id"].to_numpy()
+            if probes is not None:
+                # stable sort keeps the smaller partition first among equal distances
+                take = np.argsort(d, axis=1, kind="stable")[:, :probes]
+                qi = np.repeat(np.arange(len(ids)), take.shape[1])
+                pi = take.ravel()
+            else:
+                lower = np.maximum(d - radius[None, :] - slack, 0.0)
+                qi, pi = np.nonzero(lower <= pdf["bound"].to_numpy()[:, None])
+            yield pd.DataFrame({"image_id": ids[qi], "part": parts[pi]})
+
+    cols = ["image_id", "embedding"] + ([] if probes is not None else ["bound"])
+    return points.select(*cols).mapInPandas(run, "image_id long, part int")
+
+
+def _reachable_parts(points: DataFrame, centroids: DataFrame, bound: Column, dim: int) -> DataFrame:
+    """(image_id, part) for partitions whose lower bound does not exceed ``bound``."""
+    return _part_lists(points.withColumn("bound", bound.cast("double")), centroids)
 
 
 def _nearest_parts(points: DataFrame, centroids: DataFrame, probes: int, dim: int) -> DataFrame:
-    from mirrorscan.operators.matching import top_k
-    cand = points.select("image_id", "embedding").join(F.broadcast(centroids))
-    d = F.sqrt(sq_distance(F.col("embedding"), F.col("centroid"), dim))
-    near = top_k(cand.select("image_id", "part", d.alias("to_part")), ["image_id"], ["to_part", "part"],
-                 probes, "_p")
-    return near.select("image_id", "part")
+    """(image_id, part) for the ``probes`` partitions with the nearest centroids."""
+    return _part_lists(points, centroids, probes=probes)
 
 
 BLOCK = 1024  # largest number of query or member vectors in one distance block

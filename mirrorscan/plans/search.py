@@ -176,18 +176,23 @@ def review_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Precision and recall of 'distance <= r' against the reviewers, r = 0..64."""
     from pyspark.sql import Window
     pairs = score_review_pairs(spark, root)
-    totals = pairs.agg(F.count(F.when(F.col("is_copy"), 1)).alias("pos"),
-                       F.count(F.when(~F.col("is_copy"), 1)).alias("neg"))
-    hist = pairs.filter(F.col("distance") <= REVIEW_RADII).groupBy(F.col("distance").alias("radius")).agg(
+    # pairs beyond the largest radius, or without a distance, land in one extra
+    # row, so the running sums end with the totals and no join is needed
+    radius = F.when(F.col("distance") <= REVIEW_RADII, F.col("distance")).otherwise(F.lit(REVIEW_RADII + 1))
+    hist = pairs.groupBy(radius.alias("radius")).agg(
         F.count(F.when(F.col("is_copy"), 1)).alias("h_pos"),
         F.count(F.when(~F.col("is_copy"), 1)).alias("h_neg"))
-    radii = spark.range(0, REVIEW_RADII + 1).select(F.col("id").cast("int").alias("radius"))
+    radii = spark.range(0, REVIEW_RADII + 2).select(F.col("id").cast("int").alias("radius"))
+    # the histogram has one row per radius, so windows over it are tiny
     w = Window.orderBy("radius").rowsBetween(Window.unboundedPreceding, 0)
-    cum = radii.join(hist, "radius", "left").select(
+    whole = Window.orderBy("radius").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    out = radii.join(hist, "radius", "left").select(
         "radius",
         F.coalesce(F.sum("h_pos").over(w), F.lit(0)).cast("bigint").alias("tp"),
-        F.coalesce(F.sum("h_neg").over(w), F.lit(0)).cast("bigint").alias("fp"))
-    out = cum.join(F.broadcast(totals), how="inner", on=F.lit(True))
+        F.coalesce(F.sum("h_neg").over(w), F.lit(0)).cast("bigint").alias("fp"),
+        F.coalesce(F.sum("h_pos").over(whole), F.lit(0)).cast("bigint").alias("pos"),
+        F.coalesce(F.sum("h_neg").over(whole), F.lit(0)).cast("bigint").alias("neg"),
+    ).filter(F.col("radius") <= REVIEW_RADII)
     return out.select(
         "radius", "tp", "fp",
         (F.col("pos") - F.col("tp")).cast("bigint").alias("fn"),
