@@ -12,6 +12,7 @@ from mirrorscan.operators.matching import hamming_join, nearest_match, score_pai
 from mirrorscan.operators.ordering import rank_within
 from mirrorscan.plans.catalog import image_catalog, upload_catalog
 from mirrorscan.plans.index import load_index
+from mirrorscan.sources import store
 from mirrorscan.sources.tables import read_table
 
 SMALL_RADIUS = 10  # radius of the size-8 search
@@ -103,24 +104,46 @@ def radius_sweep(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _no_pairs(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "q_fp string, c_fp string, distance int, min_c long, n long")
+
+
+NEAREST_RADII = (10, 15, 19)  # radii tried in turn before the leftover scan
+SCAN_PAIRS = 50_000_000  # open queries x corpus fingerprints compared directly instead of another round
+
+
 def nearest_images(queries: DataFrame, corpus: DataFrame, q_key: str, c_key: str, k: int,
-                   hash_size: int, first_radius: int = SMALL_RADIUS, scan_block: int = 50_000) -> DataFrame:
+                   hash_size: int, radii: tuple = NEAREST_RADII, scan_block: int = 50_000,
+                   scan_pairs: int = SCAN_PAIRS) -> DataFrame:
     """The k nearest corpus rows of every query by (distance, c_key), whatever the distance.
 
-    Queries with at least k corpus rows within ``first_radius`` are answered by
-    the banded range join. The rest are compared with every distinct corpus
-    fingerprint, in broadcast blocks of at most ``scan_block`` query
-    fingerprints, keeping only the k best per query inside each task.
+    A query whose fingerprint has at least k corpus rows within radius r has
+    its k nearest inside r, so queries are answered by banded range joins at
+    growing radii and leave the search as soon as they have k rows. The
+    queries still open after the largest radius, or earlier once open queries
+    times corpus fingerprints is at most ``scan_pairs``, are compared with
+    every distinct corpus fingerprint, in broadcast blocks of at most
+    ``scan_block`` query fingerprints, keeping the k best per query inside
+    each task.
     """
     nw = n_words(hash_size)
     qf = _distinct_fps(queries).select("fp", "words")
     cf = _distinct_fps(corpus).select("fp", "words", F.col("min_key").alias("min_c"), "n")
-    near = hamming_join(qf, cf.select("fp", "words"), first_radius, nw)
-    near = near.join(cf.select(F.col("fp").alias("c_fp"), "min_c", "n"), "c_fp")
-    counts = near.groupBy("q_fp").agg(F.sum("n").alias("_within"))
-    done = counts.filter(F.col("_within") >= k).select("q_fp")
-    near = near.join(done, "q_fp", "left_semi")
-    rest = qf.join(done.withColumnRenamed("q_fp", "fp"), "fp", "left_anti")
+    store.work_root(queries.sparkSession)  # makes sure checkpoints have a folder
+    n_corpus = cf.count()
+    pending = qf
+    found = []
+    for r in radii:
+        if pending.count() * n_corpus <= scan_pairs:
+            break  # comparing what is left directly is cheaper than another round
+        near = hamming_join(pending, cf.select("fp", "words"), r, nw)
+        near = near.join(cf.select(F.col("fp").alias("c_fp"), "min_c", "n"), "c_fp")
+        counts = near.groupBy("q_fp").agg(F.sum("n").alias("_within"))
+        done = counts.filter(F.col("_within") >= k).select("q_fp")
+        found.append(near.join(done, "q_fp", "left_semi"))
+        # the still-open queries are few after each round; cut the lineage here
+        pending = pending.join(done.withColumnRenamed("q_fp", "fp"), "fp", "left_anti").checkpoint(eager=True)
+    rest = pending
     n_rest = rest.count()
     scans = []
     if n_rest:
@@ -132,9 +155,11 @@ def nearest_images(queries: DataFrame, corpus: DataFrame, q_key: str, c_key: str
                 F.broadcast(block))
             scans.append(scan.select("q_fp", "c_fp", hamming(F.col("qw"), F.col("cw"), nw).alias("distance"),
                                      "min_c", "n"))
-    fp_pairs = near.select("q_fp", "c_fp", "distance", "min_c", "n")
-    for s in scans:
-        fp_pairs = fp_pairs.unionByName(s)
+    cols = ["q_fp", "c_fp", "distance", "min_c", "n"]
+    parts = [f.select(*cols) for f in found + scans]
+    fp_pairs = parts[0] if parts else _no_pairs(queries.sparkSession)
+    for f in parts[1:]:
+        fp_pairs = fp_pairs.unionByName(f)
     # the k nearest images lie in the k nearest fingerprints by (distance, smallest key)
     best_fps = top_k(fp_pairs, ["q_fp"], ["distance", "min_c"], k, "_r").drop("_r")
     members = top_k(corpus.select(F.col("fp").alias("c_fp"), c_key), ["c_fp"], [c_key], k, "_m").drop("_m")

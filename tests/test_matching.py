@@ -82,7 +82,8 @@ def test_banded_join_has_no_cartesian_product(spark):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
-def test_nearest_images_equals_brute_force(spark):
+@pytest.mark.parametrize("radii", [(10, 15, 19), (2, 4), ()])
+def test_nearest_images_equals_brute_force(spark, radii):
     rng = random.Random(4)
     vals = _family(rng, 1, 30, 2, 12)
     corpus = spark.createDataFrame([(i, f"{v[0] & ((1 << 64) - 1):016x}", v) for i, v in enumerate(vals)],
@@ -91,7 +92,8 @@ def test_nearest_images_equals_brute_force(spark):
                                      for i, v in enumerate(_family(random.Random(8), 1, 6, 1, 20))],
                                     "upload_id long, fp string, words array<bigint>")
     got = {(r.upload_id, r.image_id): (r.distance, r.rank)
-           for r in nearest_images(queries, corpus, "upload_id", "image_id", 5, 8, scan_block=3).collect()}
+           for r in nearest_images(queries, corpus, "upload_id", "image_id", 5, 8, radii=radii,
+                                                 scan_block=3, scan_pairs=0).collect()}
     exp = {}
     for q in queries.collect():
         ds = sorted((bin((q.words[0] ^ c.words[0]) & ((1 << 64) - 1)).count("1"), c.image_id)
