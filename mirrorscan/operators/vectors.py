@@ -263,3 +263,35 @@ def projection_lsh(vectors: DataFrame, bucket_length: float = 20.0, tables: int
 
 
 EMBEDDING = T.ArrayType(T.FloatType())
+
+
+def projection_band_join(vectors: DataFrame, threshold: float, bucket_length: float = 0.2, bands: int = 10,
+                         rows: int = 8, seed: int = 69, dim: int = DIM) -> DataFrame:
+    """Pairs (image_id < neighbor_id, distance) within squared distance ``threshold``, found by
+    banded random-projection hashing: candidates share all ``rows`` bucket hashes of one band.
+
+    A single projection of high-dimensional unit vectors spreads them over a
+    few wide buckets, so joining on one hash pairs most rows with most rows.
+    Requiring every hash of a band to agree (AND) keeps buckets small, and
+    several bands (OR) keep near pairs likely to meet. A pair is kept only in
+    the first band where it meets, then checked exactly.
+    """
+    from pyspark.ml.feature import BucketedRandomProjectionLSH
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    feats = vectors.select("image_id", "embedding", array_to_vector("embedding").alias("features"))
+    model = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes", bucketLength=bucket_length,
+                                        numHashTables=bands * rows, seed=seed).fit(feats)
+    hashed = model.transform(feats).select(
+        "image_id", "embedding", F.transform("hashes", lambda h: vector_to_array(h)[0].cast("long")).alias("h"))
+    keys = F.array(*[F.xxhash64(F.lit(b), F.slice("h", b * rows + 1, rows)) for b in range(bands)])
+    keyed = hashed.select("image_id", "embedding", keys.alias("keys"))
+    left = keyed.select("image_id", "embedding", "keys", F.posexplode("keys").alias("band", "key"))
+    right = keyed.select(F.col("image_id").alias("neighbor_id"), F.col("embedding").alias("nb_emb"),
+                         F.col("keys").alias("nb_keys"), F.posexplode("keys").alias("band", "key"))
+    cand = left.join(right, ["band", "key"]).filter(F.col("image_id") < F.col("neighbor_id"))
+    first = reduce(lambda a, b: a & b, [(F.col("band") <= j) | (F.col("keys")[j] != F.col("nb_keys")[j])
+                                        for j in range(bands)])
+    dist = sq_distance(F.col("embedding"), F.col("nb_emb"), dim)
+    return (cand.filter(first).select("image_id", "neighbor_id", dist.alias("distance"))
+            .filter(F.col("distance") <= threshold))

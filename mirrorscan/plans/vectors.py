@@ -16,7 +16,9 @@ NEAR_COPY = 0.05  # squared Euclidean distance under which two embeddings are ne
 NEIGHBOURS = 5
 LSH_BUCKET_LENGTH = 20.0  # the dormant random-projection setting of the source
 LSH_TABLES = 5
-ANN_BUCKET_LENGTH = 0.5  # bucket length sized for the near-copy distance
+ANN_BUCKET_LENGTH = 0.2  # bucket length of each projection, sized for the near-copy distance
+ANN_BANDS = 10  # bands of the projection join; a pair meets when one band agrees
+ANN_ROWS = 8  # projections per band that must all agree
 APPROX_PROBE_FRACTION = 0.5  # share of k-means partitions the approximate search reads
 
 
@@ -106,15 +108,9 @@ def projection_signatures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vector_ann_join(spark: SparkSession, root: str) -> DataFrame:
-    """Candidate near copies from a random-projection LSH self-join (Spark ML)."""
+    """Candidate near copies from a banded random-projection LSH self-join, checked exactly."""
     vecs = current_vectors(spark, root).select("image_id", "embedding")
-    model, hashed = vx.projection_lsh(vecs, ANN_BUCKET_LENGTH, LSH_TABLES)
-    threshold = NEAR_COPY ** 0.5
-    pairs = model.approxSimilarityJoin(hashed, hashed, threshold, distCol="euclidean")
-    out = pairs.select(F.col("datasetA.image_id").alias("image_id"),
-                       F.col("datasetB.image_id").alias("neighbor_id"),
-                       (F.col("euclidean") ** 2).alias("distance"))
-    return out.filter(F.col("image_id") < F.col("neighbor_id"))
+    return vx.projection_band_join(vecs, NEAR_COPY, ANN_BUCKET_LENGTH, ANN_BANDS, ANN_ROWS)
 
 
 def missing_vectors(spark: SparkSession, root: str) -> DataFrame:
