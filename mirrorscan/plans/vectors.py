@@ -134,7 +134,11 @@ def hash_embedding_agreement(spark: SparkSession, root: str) -> DataFrame:
     near_fps = (pairs.filter(F.col("q_fp") != F.col("c_fp")).select(F.col("q_fp").alias("fp"))
                 .unionByName(fps.filter("n >= 2").select("fp")).distinct())
     hash_near = both.select("image_id", "fp").join(near_fps.withColumn("hash_near", F.lit(True)), "fp", "left")
-    vec_pairs = vx.within(both.select("image_id", "embedding"), NEAR_COPY)
+    # near pairs over the stored partitions of all vectors, kept when both ends have a hash too
+    ids = both.select("image_id")
+    vec_pairs = vx.within(vecs, NEAR_COPY, partitions=vector_partitions(spark, root))
+    vec_pairs = (vec_pairs.join(ids, "image_id", "left_semi")
+                 .join(ids.withColumnRenamed("image_id", "neighbor_id"), "neighbor_id", "left_semi"))
     vec_near = vec_pairs.select("image_id").distinct().withColumn("vector_near", F.lit(True))
     flags = hash_near.join(vec_near, "image_id", "left").select(
         F.coalesce("hash_near", F.lit(False)).alias("hash_near"),
