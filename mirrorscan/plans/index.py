@@ -18,7 +18,7 @@ from mirrorscan.plans.catalog import image_catalog
 from mirrorscan.sources import store
 from mirrorscan.sources.tables import read_table, table_path
 
-HASH_SIZE = 32  # the source indexes and searches at hash size 32
+HASH_SIZE = 32  # indexes are built and searched at hash size 32
 RADIUS = 10  # and matches within Hamming distance 10
 
 

@@ -11,7 +11,7 @@ from mirrorscan.operators.decode import image_features
 from mirrorscan.plans.catalog import image_catalog
 from mirrorscan.sources.tables import read_table
 
-CLUSTERS = 12  # groups of the source's dormant k-means bucketing
+CLUSTERS = 12  # groups of the k-means alternative to signature buckets
 CLUSTER_SEED = 69
 GRID_VALUES = 33 * 32  # samples of the 33 x 32 grid fed to the embedding model
 EMBED_DIM = 64
