@@ -106,7 +106,7 @@ def manifest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def account_image_listing(spark: SparkSession, root: str) -> DataFrame:
-    """Each account's registered images, newest first, as the private page lists them."""
+    """Each account's registered images, newest first, as an account page lists them."""
     images = (read_table(spark, root, "images")
               .select("image_id", "owner_id", "object_key", "registered_at")
               .dropDuplicates(["image_id"]).filter(F.col("owner_id").isNotNull()))

@@ -14,7 +14,7 @@ from mirrorscan.sources.tables import read_table, table_path
 
 NEAR_COPY = 0.05  # squared Euclidean distance under which two embeddings are near copies
 NEIGHBOURS = 5
-LSH_BUCKET_LENGTH = 20.0  # the dormant random-projection setting of the source
+LSH_BUCKET_LENGTH = 20.0  # bucket length of the random-projection signatures (5 tables)
 LSH_TABLES = 5
 ANN_BUCKET_LENGTH = 0.2  # bucket length of each projection, sized for the near-copy distance
 ANN_BANDS = 10  # bands of the projection join; a pair meets when one band agrees
