@@ -1,7 +1,7 @@
 """Screening uploads as they arrive.
 
-``readStream`` picks up upload files in arrival order; each micro-batch drops
-redelivered uploads (already in the batch, or already given a verdict),
+``readStream`` picks up upload files in arrival order and drops redelivered
+uploads with a stateful ``dropDuplicates`` on upload_id; each micro-batch
 decodes and fingerprints the new ones, searches them against the fixed index
 and writes one verdict per upload. A daily summary per event day is updated
 for the days a batch touched, late arrivals included.
@@ -73,10 +73,8 @@ class Screening:
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = sink.read_table(spark, self.verdicts, VERDICTS).select("upload_id")
-        fresh = batch.dropDuplicates(["upload_id"]).join(seen, "upload_id", "left_anti")
         index = store.read_version(spark, self.index_path)
-        attempt = sink.write_attempt(screen(fresh, index, self.hash_size, self.radius), self.verdicts, batch_id,
+        attempt = sink.write_attempt(screen(batch, index, self.hash_size, self.radius), self.verdicts, batch_id,
                                      partition_by=["upload_day"])
         touched = [r["upload_day"] for r in
                    spark.read.schema(VERDICTS).parquet(attempt).select("upload_day").distinct().collect()]
@@ -108,7 +106,10 @@ class Screening:
             reader = reader.option("pathGlobFilter", self.glob)
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
-        stream = reader.parquet(self.source)
+        # uploads seen before, in this batch or any earlier one, are dropped by
+        # the stream's own state (kept in the checkpoint), so a batch never
+        # rereads the verdicts written so far
+        stream = reader.parquet(self.source).dropDuplicates(["upload_id"])
         query = (stream.writeStream.foreachBatch(self._batch)
                  .option("checkpointLocation", f"{self.root}/checkpoint")
                  .trigger(availableNow=True).start())
