@@ -2,10 +2,11 @@
 
 Registrations: each micro-batch fingerprints the new stored objects and
 upserts them by image_id (a later batch wins); undecodable objects go to a
-quarantine table. Takedowns: each micro-batch records one outcome per new
-request and appends a tombstone for every image it removes; the current index
-is the built index without its tombstones, so deleting is an append and a
-replayed batch changes nothing.
+quarantine table. Takedowns: redelivered requests are dropped by stream
+state; each micro-batch records one outcome per new request and appends a
+tombstone for every image it removes; the current index is the built index
+without its tombstones, so deleting is an append and a replayed batch changes
+nothing.
 """
 
 from __future__ import annotations
@@ -90,12 +91,10 @@ class Takedowns:
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        done = sink.read_table(spark, f"{self.root}/outcomes", OUTCOMES).select("request_id")
-        fresh = batch.dropDuplicates(["request_id"]).join(done, "request_id", "left_anti")
         index = store.read_version(spark, self.index_path).select("image_id", "owner_id")
         gone = sink.read_table(spark, f"{self.root}/tombstones", TOMBSTONES).select("image_id").distinct()
         owners = index.select("image_id", F.col("owner_id").alias("_owner"), F.lit(True).alias("_indexed"))
-        r = fresh.join(owners, "image_id", "left").join(gone.withColumn("_gone", F.lit(True)), "image_id", "left")
+        r = batch.join(owners, "image_id", "left").join(gone.withColumn("_gone", F.lit(True)), "image_id", "left")
         qualifies = F.col("_owner").isNotNull() & (F.col("_owner") == F.col("requester_id"))
         first = (r.filter(qualifies & F.col("_gone").isNull()).groupBy("image_id")
                  .agg(F.min(F.struct("requested_at", "request_id")).alias("_f"))
@@ -112,8 +111,10 @@ class Takedowns:
         sink.write_attempt(out, f"{self.root}/outcomes", batch_id)
 
     def run(self) -> None:
-        _run(_stream(self.spark, TAKEDOWN_REQUESTS, self.source, self.glob, self.max_files), self._batch,
-             f"{self.root}/checkpoint")
+        # a request seen in any earlier batch is dropped by state kept in the
+        # checkpoint, so a batch never rereads the outcomes written so far
+        requests = _stream(self.spark, TAKEDOWN_REQUESTS, self.source, self.glob, self.max_files)
+        _run(requests.dropDuplicates(["request_id"]), self._batch, f"{self.root}/checkpoint")
 
     def index(self) -> DataFrame:
         gone = sink.read_table(self.spark, f"{self.root}/tombstones", TOMBSTONES).select("image_id")
