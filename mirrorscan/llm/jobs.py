@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorscan.llm import language, quality
+from mirrorscan.llm import jaccard, language, quality
 from mirrorscan.llm.sampling import held_out
 
 
@@ -21,6 +21,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document, and how many others it is linked to."""
+    return jaccard.similar_texts(_table(spark, folder, "documents"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, repetition measures and the keep-or-reject verdict of every document."""
     return quality.quality_report(_table(spark, folder, "documents"))

@@ -130,3 +130,12 @@ def per_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     total = np.zeros(len(values) + 1, np.int64)
     np.cumsum(values, out=total[1:])
     return total[first[1:]] - total[first[:-1]]
+
+
+def shingles(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the fingerprint of every window of ``size`` words; a shorter text with a word is one window."""
+    at = np.arange(len(w.codes))
+    stop = w.first[w.text + 1]
+    at = at[(at + size <= stop) | (at == w.first[w.text])]
+    text = w.text[at]
+    return text, span_codes(w.codes, at, np.minimum(at + size, stop[at]), WINDOW_BASE)
