@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorscan.llm import jaccard, language, quality
+from mirrorscan.llm import jaccard, language, quality, repeats
 from mirrorscan.llm.sampling import held_out
 
 
@@ -26,6 +26,12 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard.similar_texts(_table(spark, folder, "documents"))
 
 
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one has, as a digest of its words."""
+    kept = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, repetition measures and the keep-or-reject verdict of every document."""
     return quality.quality_report(_table(spark, folder, "documents"))
