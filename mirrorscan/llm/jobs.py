@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorscan.llm import jaccard, language, quality, repeats
+from mirrorscan.llm import jaccard, language, mixing, quality, repeats, sharding
 from mirrorscan.llm.sampling import held_out
 
 
+SHARD_BYTES = 64 << 20
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -35,3 +38,13 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, repetition measures and the keep-or-reject verdict of every document."""
     return quality.quality_report(_table(spark, folder, "documents"))
+
+
+def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """A training order over all documents in which smaller sources are repeated up to four times."""
+    return mixing.mix_sources(_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document; no shard holds more than 64 MiB of text."""
+    return sharding.assign_shards(_table(spark, folder, "documents"), "doc_id", F.octet_length("text"), SHARD_BYTES)
