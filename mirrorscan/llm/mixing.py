@@ -77,28 +77,27 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     everything = totals.agg(F.sum("tokens")).first()[0] or 1
     totals = totals.withColumn("share", F.col("tokens") / everything).checkpoint()
     power, scale = exponent(totals, budget, max_repeats, entropy)
-    planned = totals.select(
-        "name", "tokens", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"),
-        F.greatest(F.lit(1.0) if budget is None else F.lit(0.0), scale * F.pow("share", F.lit(power - 1))).alias("times"))
-    budget_tokens = planned.agg(F.sum(F.col("times") * F.col("tokens"))).first()[0] or 1
-    steps = max(1, round(budget_tokens / step_tokens))
-
-    dealt = rows.join(planned.select("name", "blocks"), "name").withColumn(
-        "block", F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.col("blocks")))
+    planned = totals.select("name", "tokens", F.greatest(
+        F.lit(1.0) if budget is None else F.lit(0.0), scale * F.pow("share", F.lit(power - 1))).alias("times"))
+    used, n = totals.join(planned.select("name", "times"), "name").agg(
+        F.sum(F.col("times") * F.col("tokens")), F.sum("n")).first()
+    steps = max(1, round((used or 1) / step_tokens))
+
+    # every source is dealt over the same number of blocks, so a block has at most about BLOCK_ROWS documents
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(1 + (n or 0) // BLOCK_ROWS)))
     before = Window.partitionBy("name", "block").orderBy(F.xxhash64(F.lit(seed + 1), F.col("id")), "id").rowsBetween(
         Window.unboundedPreceding, -1)
-    dealt = dealt.withColumn("inside", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
+    placed = dealt.withColumn("inside", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 
     earlier = Window.partitionBy("name", "epoch").orderBy(
         F.xxhash64(F.lit(seed), F.col("epoch"), F.col("block")), "block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (rows.join(planned, "name")
-              .groupBy("name", F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.col("blocks")).alias("block"))
-              .agg(F.sum("n_tokens").alias("size"), F.first("tokens").alias("tokens"), F.first("times").alias("times"))
-              .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.col("times") - 1e-9) - 1).cast("int"))))
+    last_epoch = F.greatest(F.lit(0), F.ceil(F.col("times") - 1e-9) - 1).cast("int")
+    blocks = (dealt.groupBy("name", "block").agg(F.sum("n_tokens").alias("size")).join(planned, "name")
+              .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
               .withColumn("start", F.col("epoch") * F.col("tokens") + F.coalesce(F.sum("size").over(earlier), F.lit(0)))
               .withColumn("quota", F.col("times") * F.col("tokens"))
               .filter("start < quota").select("name", "block", "epoch", "start", "quota"))
     at = F.col("start") + F.col("inside")
-    return (dealt.join(blocks, ["name", "block"]).filter(at < F.col("quota") - 1e-6)
+    return (placed.join(blocks, ["name", "block"]).filter(at < F.col("quota") - 1e-6)
             .select(F.col("id").alias(id_col), F.col("source").alias(source_col), "n_tokens", "epoch",
                     F.floor(at / F.col("quota") * steps).alias("step")))
