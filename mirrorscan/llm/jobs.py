@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorscan.llm import jaccard, language, mixing, quality, repeats, sharding
+from mirrorscan.llm import jaccard, language, mixing, nearest, packing, quality, repeats, sharding
 from mirrorscan.llm.sampling import held_out
 
 
@@ -48,3 +48,20 @@ def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document; no shard holds more than 64 MiB of text."""
     return sharding.assign_shards(_table(spark, folder, "documents"), "doc_id", F.octet_length("text"), SHARD_BYTES)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document goes in sequences of 1,024 tokens, with a digest of its ids."""
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), packing.read_tokenizer())
+    return pieces.select(
+        "doc_id", "start", (F.octet_length("token_ids") / 4).cast("long").alias("length"),
+        F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "sequence_length", "step_group")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding with all others, in steps of 1/256."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.transform(
+        "embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("steps"), F.forall(
+        "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))).alias("sound"))
+    found = nearest.largest_products(vectors.filter("sound"), F.col("vec_id") % 50 == 0, "vec_id", "steps")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
