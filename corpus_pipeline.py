@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorscan.llm import quality
+from mirrorscan.llm import jaccard, mixing, packing, personal_data, quality
 from mirrorscan.sources import store
 
 
@@ -18,8 +18,34 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return docs.filter(quality.quality(F.col("text")).getField("kept"))
 
 
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of each group of exact and near copies, keep the document with the smallest id."""
+    kept = jaccard.similar_texts(docs).filter("doc_id = class_id").select("doc_id").distinct()
+    return docs.join(kept, "doc_id").select(docs.columns).dropDuplicates(["doc_id"])
+
+
+def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace personal data in the texts by its kind, and bring ``n_chars`` up to date."""
+    return personal_data.redact(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat the documents of smaller sources, twice at most, to bring sources closer to equal weights."""
+    order = mixing.mix_sources(docs, max_repeats=2.0).select("doc_id")
+    return docs.join(order, "doc_id").select(docs.columns)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The token ids of all documents, packed into sequences of up to 1,024."""
+    return packing.pack_documents(docs, packing.read_tokenizer())
+
+
 STAGES = [
     ("quality rules", keep_good_text),
+    ("similar documents", keep_one_of_similar),
+    ("personal data", redact_personal_data),
+    ("source mixture", mix_sources),
+    ("packing", pack_sequences),
 ]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorscan.llm import jaccard, language, mixing, nearest, packing, quality, repeats, sharding
+from mirrorscan.llm import jaccard, language, mixing, nearest, packing, personal_data, quality, repeats, sharding, toxicity
 from mirrorscan.llm.sampling import held_out
 
 
@@ -65,3 +65,28 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))).alias("sound"))
     found = nearest.largest_products(vectors.filter("sound"), F.col("vec_id") % 50 == 0, "vec_id", "steps")
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled documents that aren't held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic").filter(~held_out())
+    model = toxicity.fit_toxicity(docs.join(labels, "doc_id"))
+    score = toxicity.toxicity("text", model)
+    return (docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document has personal data; the spans of the strict patterns are counted and digested as well."""
+    found = personal_data.personal_data(_table(spark, folder, "documents"))
+    names = F.array(*map(F.lit, personal_data.KINDS))
+
+    def listed(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["stop"])), ",")
+
+    def counted(k: int):
+        return F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long")
+
+    counts = [counted(k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))

@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorscan.llm import text as tx
+from mirrorscan.sources.store import work_root
 
 ANCHOR = 8
+NO_ID = -(1 << 63)
 
 
 def _keys(w: tx.Words, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,17 +91,24 @@ def _suffixes(window: int):
     return emit
 
 
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Ids and texts without nulls in the id, so that every join on it can share one shuffle of the texts."""
+    return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).alias("text"))
+
+
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50) -> DataFrame:
     """(id, start, n): ``n`` neighbouring runs of ``window`` words that also start in documents with smaller ids.
 
     ``start`` is the first run's first word, counted from 0. Rows without an id or a text have none; rows that
     repeat an id count as one document.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    branches = texts.filter("id is not null and text is not null").mapInArrow(
+    work_root(docs.sparkSession)
+    texts = _texts(docs, id_col, text_col)
+    branches = texts.filter(F.col("id") != NO_ID).mapInArrow(
         _branches(window), "id long, key long, stretch long, start int, n int")
-    firsts = branches.groupBy("key", "stretch").agg(F.min("id").alias("first"))
-    later = branches.join(firsts, ["key", "stretch"]).filter("id > first").select("id", "start", "n")
+    firsts = branches.groupBy("key", "stretch").agg(F.min("id").alias("first"), F.max("id").alias("last")).checkpoint()
+    later = (branches.join(firsts.filter("first < last"), ["key", "stretch"]).filter("id > first")
+             .select("id", "start", "n"))
 
     split = (firsts.groupBy("key").agg(F.min("first").alias("low"), F.max("first").alias("high"))
              .filter("low < high").select("key"))
@@ -143,6 +152,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     found = (repeated_windows(docs, id_col, text_col, window).groupBy("id")
              .agg(F.collect_list(F.struct("start", "n")).alias("runs")))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return (texts.join(found, "id", "left").select(F.col("id").alias(id_col), _cut(window)("text", "runs").alias("_cut"))
+    return (_texts(docs, id_col, text_col).join(found, "id", "left")
+            .select(F.nullif("id", F.lit(NO_ID)).alias(id_col), _cut(window)("text", "runs").alias("_cut"))
             .select(id_col, "_cut.*"))
