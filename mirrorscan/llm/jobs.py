@@ -71,7 +71,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learned from the labelled documents that aren't held out."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").select("doc_id", "toxic").filter(~held_out())
-    model = toxicity.fit_toxicity(docs.join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs, labels)
     score = toxicity.toxicity("text", model)
     return (docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorscan.llm.sampling import bounded_sample
+from mirrorscan.sources.store import work_root
 
 # letters that a digit or sign is written for
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -111,16 +112,18 @@ def fit_trigrams(texts: DataFrame) -> dict[str, float]:
     return {gram: log((n + 0.1) / (context[gram[:2]] + 5)) for gram, n in rows}
 
 
-def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                 rows_per_label: int = 10_000, n_features: int = 400) -> ToxicityModel | None:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 label_col: str = "toxic", rows_per_label: int = 4000, n_features: int = 200) -> ToxicityModel | None:
     """Learn from about ``rows_per_label`` texts of label 0 and of label 1; None if either is missing.
 
-    Null texts and labels are left out.
+    Null texts and labels are left out. Only the bounded sample of labels is sent to where the texts are.
     """
-    spark = labelled.sparkSession
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-    rows = rows.filter(F.col("label").isin(0, 1) & F.col("text").isNotNull())
-    chosen = bounded_sample(rows, "id", "label", rows_per_label)
+    spark = docs.sparkSession
+    work_root(spark)
+    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    sample = bounded_sample(marks.filter(F.col("label").isin(0, 1)), "id", "label", rows_per_label)
+    chosen = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null")
+              .join(F.broadcast(sample), "id").checkpoint())
     trigrams = fit_trigrams(chosen.select("text"))
     shared = spark.sparkContext.broadcast(trigrams)
 
@@ -147,10 +150,9 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
         out = [_levels(t, shared.value, shared_features.value, known).ravel() for t in texts.to_pylist()]
         return pa.array(out, pa.list_(pa.float64()))
 
-    vectors = chosen.select("label", array_to_vector(levels("text")).alias("features")).persist()
-    model = LogisticRegression(labelCol="label", regParam=0.002, elasticNetParam=0.5, maxIter=60,
+    vectors = chosen.select("label", array_to_vector(levels("text")).alias("features")).checkpoint()
+    model = LogisticRegression(labelCol="label", regParam=0.002, elasticNetParam=0.5, maxIter=40,
                                standardization=False).fit(vectors)
-    vectors.unpersist()
     return ToxicityModel(trigrams, features, model.coefficients.toArray().reshape(len(features), len(LEVELS)), model.intercept)
 
 
