@@ -72,7 +72,7 @@ class Registrations:
 
 def stream_index_registrations(spark: SparkSession, root: str) -> DataFrame:
     """Run (or resume) the registration stream over the stored objects; return the index."""
-    r = Registrations(spark, root, glob="images.parquet",
+    r = Registrations(spark, f"{root}/images[.]parquet",
                       name=store.source_key(spark, [table_path(root, "images")]))
     r.run()
     return r.index().select("image_id", "owner_id", "registered_at", "fp")
@@ -127,7 +127,7 @@ class Takedowns:
 def stream_takedowns(spark: SparkSession, root: str) -> DataFrame:
     """Run (or resume) the takedown stream against the built index; return the current index."""
     index_path = hash_index_path(spark, root)
-    t = Takedowns(spark, root, index_path, glob="takedown_requests.parquet",
+    t = Takedowns(spark, f"{root}/takedown_requests[.]parquet", index_path,
                   name=store.source_key(spark, [table_path(root, "takedown_requests")], {"index": index_path}))
     t.run()
     return t.index().select("image_id", "owner_id", "fp")

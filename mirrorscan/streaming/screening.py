@@ -128,7 +128,7 @@ class Screening:
 
 def screening_for(spark: SparkSession, root: str) -> Screening:
     """The screening stream of a registry's upload table against its built index."""
-    return Screening(spark, root, hash_index_path(spark, root), glob="uploads.parquet",
+    return Screening(spark, f"{root}/uploads[.]parquet", hash_index_path(spark, root),
                      name=store.source_key(spark, [table_path(root, "uploads")], {"index": hash_index_path(spark, root)}))
 
 
