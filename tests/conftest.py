@@ -1,11 +1,8 @@
-import os
 import tempfile
 
 import pytest
 
-
-def data_root(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from rows import data_root
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,11 @@
 
 import datetime
 import math
+import os
+
+
+def data_root(scale: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 def norm(v):

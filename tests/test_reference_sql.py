@@ -1,11 +1,10 @@
 import duckdb
 import pytest
 
-from conftest import data_root
 from mirrorscan.plans import images, index, maintenance, vectors
 from mirrorscan.plans.sql import reference_sql
 from mirrorscan.sources.tables import SCHEMAS, table_path
-from rows import bag
+from rows import bag, data_root
 
 JOBS = {
     "read_manifest": index.read_manifest,
