@@ -152,6 +152,8 @@ def _decode_checked(content: bytes) -> Decoded:
         raise ValueError("unsupported format")
     bpp = CHANNELS_BY_COLOUR_TYPE[colour]
     expected = height * (1 + width * bpp)
+    if expected > 1032 * sum(map(len, idat)):  # deflate shrinks data by no more than this
+        raise ValueError("header claims more pixels than the image data can hold")
     inflater = zlib.decompressobj()
     raw = inflater.decompress(b"".join(idat), expected + 1)
     if not inflater.eof or inflater.unconsumed_tail or len(raw) != expected:

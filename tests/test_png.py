@@ -1,3 +1,5 @@
+import zlib
+
 import numpy as np
 import pytest
 
@@ -52,3 +54,10 @@ def test_short_image_data_is_corrupt():
 
 def test_gray_helper_shape():
     assert gray([[1, 2], [3, 4]]).shape == (2, 2, 1)
+
+
+def test_header_with_an_impossible_size_is_corrupt():
+    content = bytearray(encode(gray([[1, 2], [3, 4]])))
+    content[16:24] = b"\x7f\xff\xff\xff" * 2
+    content[29:33] = zlib.crc32(content[12:29]).to_bytes(4, "big")
+    assert png.decode_png(bytes(content)).reason == png.CORRUPT
