@@ -10,9 +10,9 @@ the words and word beginnings that best tell the labelled texts apart.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from math import log
 from typing import NamedTuple
 
@@ -34,10 +34,12 @@ SEPARATORS = " .-_*"
 DISGUISED = re.compile(
     rf"[^\W\d_]+[{SIGNS}]{{1,3}}[^\W\d_](?:[^\W\d_]|[{SIGNS}](?=[^\W\d_]))*"  # signs inside a word
     rf"|(?<![\w@$])[{SIGNS}][^\W\d_](?:[^\W\d_]|[{SIGNS}]{{1,3}}(?=[^\W\d_]))+"  # and for its first letter
-    r"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*"                                        # a letter three times or more
-    r"|(?<![^\W_])[^\W\d_](?:[ .\-_*][^\W\d_]){3,}(?![^\W_])")                  # letters set apart
+    r"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")                                       # a letter three times or more
+HINT = re.compile(rf"[{SIGNS}]|([^\W\d_])\1\1")  # in every match of DISGUISED, and found faster
+SET_APART = re.compile(r"(?<![^\W_])[^\W\d_](?:[ .\-_*][^\W\d_]){3,}(?![^\W_])")
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST = 64
+SAMPLE_TASKS = 16  # the labelled sample has a bounded size, whatever the number of files it comes from
 LEVELS = (1, 2, 4)
 
 
@@ -71,20 +73,53 @@ def restore(noisy: str, trigrams: dict[str, float]) -> str:
     return max((score + trigrams.get(last + " ", rare), read) for last, (score, read) in paths.items())[1]
 
 
-def plain_text(text: str, trigrams: dict[str, float], known: dict[str, str]) -> str:
-    """Lower-case text with its disguised passages restored; ``known`` keeps readings for reuse."""
-    def read(m: re.Match) -> str:
-        noisy = m[0]
-        if noisy not in known:
-            if len(known) > 200_000:
-                known.clear()
-            parts = [noisy[i:i + LONGEST] for i in range(0, len(noisy), LONGEST)]
-            known[noisy] = "".join(restore(p, trigrams) for p in parts)
-        return known[noisy]
-    return DISGUISED.sub(read, text.lower())
+def plain_text(text: str, trigrams: dict[str, float]) -> str:
+    """Lower-case text with its disguised passages restored."""
+    return _undisguised(_joined(text, trigrams), trigrams)
+
+
+def _undisguised(text: str, trigrams: dict[str, float]) -> str:
+    return DISGUISED.sub(lambda m: _restored(m[0], trigrams), text) if HINT.search(text) else text
+
+
+def _joined(text: str, trigrams: dict[str, float]) -> str:
+    return SET_APART.sub(lambda m: _restored(m[0], trigrams), text.lower())
+
+
+def _restored(noisy: str, trigrams: dict[str, float]) -> str:
+    return "".join(restore(noisy[i:i + LONGEST], trigrams) for i in range(0, len(noisy), LONGEST))
+
+
+class FeatureCounter:
+    """Counts the features of restored texts; ``names`` maps those to count to their places (None: all, by name).
+
+    Apart from letters set apart, disguises don't reach across white space. So each distinct run of other
+    characters is restored once, and its features are kept for the texts to come.
+    """
+
+    def __init__(self, trigrams: dict[str, float], names: dict[str, int] | None = None):
+        self.trigrams, self.names, self.known = trigrams, names, {}
+        self.heads = {name[:4] for name in names or ()}  # a word with a named feature begins like one
+
+    def _features(self, run: str) -> list:
+        words = WORD.findall(_undisguised(run, self.trigrams))
+        if self.names is None:
+            return [f for word in words for f in word_features(word)]
+        return [self.names[f] for word in words if word[:4] in self.heads for f in word_features(word) if f in self.names]
+
+    def count(self, text: str) -> Counter:
+        counts: Counter = Counter()
+        for run, n in Counter(_joined(text, self.trigrams).split()).items():
+            features = self.known.get(run)
+            if features is None:
+                if len(self.known) > 200_000:
+                    self.known.clear()
+                features = self.known[run] = self._features(run)
+            for f in features:
+                counts[f] += n
+        return counts
 
 
-@lru_cache(maxsize=1 << 17)
 def word_features(word: str) -> tuple[str, ...]:
     """The word, and its beginnings of four to eight letters, which inflected forms share."""
     return (word, *(word[:n] + "-" for n in range(4, min(8, len(word)) + 1)))
@@ -123,71 +158,60 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     sample = bounded_sample(marks.filter(F.col("label").isin(0, 1)), "id", "label", rows_per_label)
     chosen = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null")
-              .join(F.broadcast(sample), "id").checkpoint())
+              .join(F.broadcast(sample), "id").repartition(SAMPLE_TASKS).checkpoint())
     trigrams = fit_trigrams(chosen.select("text"))
     shared = spark.sparkContext.broadcast(trigrams)
 
-    @F.arrow_udf("array<string>")
-    def present(texts: pa.Array) -> pa.Array:
-        known: dict[str, str] = {}
-        return pa.array([list({f for w in set(WORD.findall(plain_text(t, shared.value, known))) for f in word_features(w)})
-                         for t in texts.to_pylist()], pa.list_(pa.string()))
+    def having(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features, texts_with = FeatureCounter(shared.value), (Counter(), Counter())
+        for batch in batches:
+            for label, text in zip(*(c.to_pylist() for c in batch.columns)):
+                texts_with[label].update(features.count(text).keys())
+        for label, counts in enumerate(texts_with):
+            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array([label] * len(counts), pa.int32()),
+                                              pa.array(list(counts.values()), pa.int64())], ["feature", "label", "n"])
 
     sums = {r.label: r["count"] for r in chosen.groupBy("label").count().collect()}
     if len(sums) < 2:
         return None
     share = F.col("toxic") / sums[1] - F.col("clean") / sums[0]
     spread = F.sqrt((F.col("toxic") + F.col("clean") + 1) / (sums[0] + sums[1]))
-    best = (chosen.select("label", F.explode(present("text")).alias("feature")).groupBy("feature")
-            .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    best = (chosen.select("label", "text").mapInArrow(having, "feature string, label int, n long").groupBy("feature")
+            .agg(F.sum(F.col("n") * F.col("label")).alias("toxic"), F.sum(F.col("n") * (1 - F.col("label"))).alias("clean"))
             .filter("toxic + clean >= 3").orderBy(F.desc(F.abs(share) / spread), "feature").limit(n_features).collect())
     features = {r.feature: i for i, r in enumerate(best)}
     shared_features = spark.sparkContext.broadcast(features)
 
     @F.arrow_udf("array<double>")
     def levels(texts: pa.Array) -> pa.Array:
-        known: dict[str, str] = {}
-        out = [_levels(t, shared.value, shared_features.value, known).ravel() for t in texts.to_pylist()]
-        return pa.array(out, pa.list_(pa.float64()))
+        chosen_features = FeatureCounter(shared.value, shared_features.value)
+        out = np.zeros((len(texts), len(shared_features.value), len(LEVELS)))
+        for k, t in enumerate(texts):
+            for f, n in chosen_features.count(t.as_py()).items():
+                out[k, f] = np.greater_equal(n, LEVELS)
+        return pa.array(list(out.reshape(len(texts), -1)), pa.list_(pa.float64()))
 
-    vectors = chosen.select("label", array_to_vector(levels("text")).alias("features")).checkpoint()
+    vectors = chosen.select("label", array_to_vector(levels("text")).alias("features")).checkpoint().coalesce(2)
     model = LogisticRegression(labelCol="label", regParam=0.002, elasticNetParam=0.5, maxIter=40,
                                standardization=False).fit(vectors)
     return ToxicityModel(trigrams, features, model.coefficients.toArray().reshape(len(features), len(LEVELS)), model.intercept)
 
 
-def _levels(text: str, trigrams: dict[str, float], features: dict[str, int], known: dict[str, str]) -> np.ndarray:
-    """For each feature, which of the ``LEVELS`` of occurrences the restored text reaches."""
-    counts = np.zeros(len(features))
-    for word, n in Counter(WORD.findall(plain_text(text, trigrams, known))).items():
-        for f in word_features(word):
-            if f in features:
-                counts[features[f]] += n
-    return (counts[:, None] >= LEVELS).astype(float)
-
-
 def toxicity(text: Column | str, model: ToxicityModel | None) -> Column:
     """The probability that a text is toxic, 0 to 1. Null counts as empty; without a model every score is 0."""
     shared = SparkSession.getActiveSession().sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         m = shared.value
         if m is None:
-            return pa.array(np.zeros(len(texts)))
-        weight = np.concatenate([np.zeros((len(m.features), 1)), np.cumsum(m.weights, 1)], 1)
-        places: dict[str, list[int]] = {}
-        known: dict[str, str] = {}
-        out = np.full(len(texts), m.intercept)
-        for k, t in enumerate(texts):
-            counts: Counter = Counter()
-            for word, n in Counter(WORD.findall(plain_text(t.as_py() or "", m.trigrams, known))).items():
-                if (at := places.get(word)) is None:
-                    if len(places) > 500_000:
-                        places.clear()
-                    at = places[word] = [m.features[f] for f in word_features(word) if f in m.features]
-                for f in at:
-                    counts[f] += n
-            out[k] += sum(weight[f, np.searchsorted(LEVELS, n, "right")] for f, n in counts.items())
-        return pa.array(1 / (1 + np.exp(-out)))
+            yield from (pa.array(np.zeros(len(texts))) for texts in batches)
+            return
+        weight = np.concatenate([np.zeros((len(m.features), 1)), np.cumsum(m.weights, 1)], 1).tolist()
+        features = FeatureCounter(m.trigrams, m.features)
+        for texts in batches:
+            out = np.full(len(texts), m.intercept)
+            for k, t in enumerate(texts):
+                out[k] += sum(weight[f][bisect_right(LEVELS, n)] for f, n in features.count(t.as_py() or "").items())
+            yield pa.array(1 / (1 + np.exp(-out)))
     return score(text)

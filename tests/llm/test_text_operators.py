@@ -114,4 +114,4 @@ def test_disguised_words_are_restored(spark):
     # made up for the test: mild insults in disguise
     trigrams = toxicity.fit_trigrams(spark.createDataFrame([("idiot moron loser pathetic stupid " * 5,)], "text string"))
     for noisy, plain in {"m0r0n": "moron", "i d i o t": "idiot", "loooooser": "loser", "$tupid": "stupid"}.items():
-        assert toxicity.plain_text(noisy, trigrams, {}) == plain
+        assert toxicity.plain_text(noisy, trigrams) == plain
