@@ -46,12 +46,16 @@ def write_hash_index(spark: SparkSession, root: str, hash_size: int = HASH_SIZE,
     name = _index_name(spark, root, hash_size)
     params = {"hash_size": hash_size, "radius": radius, "source": root}
     path = store.write_version(build_index_frame(spark, root, hash_size), name, params, tag="build")
-    index = store.read_version(spark, path)
-    store.write_version(ix.hash_dictionary(index), name.replace("hash_index", "hash_dictionary"),
-                        {**params, "index": path}, tag="build")
+    _write_dictionary(spark, path, name)
     return path
 
 
+def _write_dictionary(spark: SparkSession, index_path: str, name: str) -> str:
+    return store.write_version(ix.hash_dictionary(store.read_version(spark, index_path)),
+                               name.replace("hash_index", "hash_dictionary"),
+                               {**store.read_params(spark, index_path), "index": index_path}, tag="build")
+
+
 def hash_index_path(spark: SparkSession, root: str, hash_size: int = HASH_SIZE) -> str:
     """The latest complete index built from these tables, building one if needed."""
     path = store.latest_version(spark, _index_name(spark, root, hash_size), tag="build")
@@ -70,10 +74,11 @@ def build_hash_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hash_dictionary(spark: SparkSession, root: str) -> DataFrame:
-    """Each indexed fingerprint with every image bearing it."""
-    hash_index_path(spark, root)
-    name = _index_name(spark, root, HASH_SIZE).replace("hash_index", "hash_dictionary")
-    return store.read_version(spark, store.latest_version(spark, name, tag="build"))
+    """Each indexed fingerprint with every image bearing it; written now if a build stopped before its dictionary."""
+    index_path = hash_index_path(spark, root)
+    name = _index_name(spark, root, HASH_SIZE)
+    path = store.latest_version(spark, name.replace("hash_index", "hash_dictionary"), tag="build")
+    return store.read_version(spark, path or _write_dictionary(spark, index_path, name))
 
 
 def band_index(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Changing the index: takedowns, account removals and appends.
 
 Each change writes a new index version next to the built one; earlier
-versions stay readable. Outcomes are appended to audit tables keyed by
-request or removal id, so replaying a batch of requests changes nothing.
+versions stay readable. Judged requests are appended to audit tables keyed by
+request or removal id, so replaying a batch of requests changes nothing, and a
+late request takes its place by date among those already judged.
 """
 
 from __future__ import annotations
@@ -26,14 +27,14 @@ def _index_family(spark: SparkSession, root: str) -> str:
     return "hash_index/" + hash_index_path(spark, root).rstrip("/").split("/")[-2]
 
 
-def append_audit(spark: SparkSession, outcomes: DataFrame, name: str, key: str) -> DataFrame:
-    """Append outcomes whose ``key`` is not yet in the audit table ``name``; return the whole table."""
+def append_audit(spark: SparkSession, judged: DataFrame, name: str, key: str) -> DataFrame:
+    """Append rows whose ``key`` is not yet in the audit table ``name``; return the whole table."""
     versions = store.complete_versions(spark, name, tag="audit")
     if versions:
         seen = spark.read.parquet(*[f"{v}/data" for v in versions]).select(key)
-        fresh = outcomes.join(seen, key, "left_anti")
+        fresh = judged.join(seen, key, "left_anti")
     else:
-        fresh = outcomes
+        fresh = judged
     store.write_version(fresh, name, {"key": key}, tag="audit")
     versions = store.complete_versions(spark, name, tag="audit")
     return spark.read.parquet(*[f"{v}/data" for v in versions])
@@ -45,32 +46,41 @@ def _distinct_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "takedown_requests").dropDuplicates(["request_id"])
 
 
-def takedown_outcome_frame(requests: DataFrame, images: DataFrame) -> DataFrame:
-    """Outcome per request, taking requests in order of (requested_at, request_id).
+def judge_takedowns(requests: DataFrame, images: DataFrame) -> DataFrame:
+    """Whether each request names a stored image and comes from its owner.
 
-    The first request from an image's owner removes it; later ones from the
-    owner find it already removed; other accounts are refused.
+    ``judgement`` is 'unknown_image', 'not_owner' or 'honoured'. It depends on no other request, so requests can
+    be judged in any order and batches.
     """
     owners = images.select("image_id", F.col("owner_id").alias("_owner"), F.lit(True).alias("_stored"))
-    r = requests.join(owners, "image_id", "left")
-    qualifies = F.col("_owner").isNotNull() & (F.col("_owner") == F.col("requester_id"))
-    first = (r.filter(qualifies).groupBy("image_id")
-             .agg(F.min(F.struct("requested_at", "request_id")).alias("_first"))
-             .select("image_id", F.col("_first.request_id").alias("_first_id")))
-    r = r.join(first, "image_id", "left")
-    outcome = (F.when(F.col("image_id").isNull() | F.col("_stored").isNull(), "unknown_image")
-               .when(~F.coalesce(qualifies, F.lit(False)), "not_owner")
-               .when(F.col("request_id") != F.col("_first_id"), "already_removed")
-               .otherwise("removed"))
-    return r.select("request_id", "image_id", "requester_id", outcome.alias("outcome"))
+    judgement = (F.when(F.col("_stored").isNull(), "unknown_image")
+                 .when(F.col("_owner") == F.col("requester_id"), "honoured").otherwise("not_owner"))
+    return requests.join(owners, "image_id", "left").select(
+        "request_id", "image_id", "requester_id", "requested_at", judgement.alias("judgement"))
+
+
+def settle(judged: DataFrame, target: str, key: str) -> DataFrame:
+    """Add ``outcome``: the first honoured request on a ``target`` removes it, later ones find it already removed.
+
+    Requests are taken in order of (requested_at, ``key``), however late they arrived.
+    """
+    first = (judged.filter("judgement = 'honoured'").groupBy(target)
+             .agg(F.min(F.struct("requested_at", key)).alias("_first")).select(target, F.col(f"_first.{key}").alias("_first")))
+    outcome = (F.when(F.col("judgement") != "honoured", F.col("judgement"))
+               .when(F.col(key) == F.col("_first"), "removed").otherwise("already_removed"))
+    return judged.join(first, target, "left").withColumn("outcome", outcome).drop("_first")
+
+
+def stored_owners(spark: SparkSession, root: str) -> DataFrame:
+    """The owner of every stored image, listed or not."""
+    return read_table(spark, root, "images").select("image_id", "owner_id").dropDuplicates(["image_id"])
 
 
 def takedown_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """One outcome per distinct takedown request, appended to the audit table."""
-    images = read_table(spark, root, "images").select("image_id", "owner_id").dropDuplicates(["image_id"])
-    outcomes = takedown_outcome_frame(_distinct_requests(spark, root), images)
-    return append_audit(spark, outcomes, _index_family(spark, root).replace("hash_index", "takedown_audit"),
-                        "request_id")
+    """One outcome per distinct takedown request; the judged requests are appended to the audit table."""
+    judged = judge_takedowns(_distinct_requests(spark, root), stored_owners(spark, root))
+    audit = append_audit(spark, judged, _index_family(spark, root).replace("hash_index", "judged_takedowns"), "request_id")
+    return settle(audit, "image_id", "request_id").select("request_id", "image_id", "requester_id", "outcome")
 
 
 def remove_taken_down(index: DataFrame, requests: DataFrame) -> DataFrame:
@@ -97,35 +107,28 @@ def apply_takedowns(spark: SparkSession, root: str) -> DataFrame:
 
 # --- account removals -------------------------------------------------------
 
-def removal_outcome_frame(removals: DataFrame, accounts: DataFrame, images: DataFrame) -> DataFrame:
-    """Outcome and deleted image count per removal, in order of (requested_at, removal_id)."""
+def judge_removals(removals: DataFrame, accounts: DataFrame, images: DataFrame) -> DataFrame:
+    """Whether each removal comes from an administrator and names a member, and how many images that member has."""
     admins = accounts.filter(F.col("role") == "admin").select(F.col("account_id").alias("requested_by"),
                                                               F.lit(True).alias("_by_admin"))
     targets = accounts.select("account_id", F.col("role").alias("_role"))
-    r = removals.join(admins, "requested_by", "left").join(targets, "account_id", "left")
-    honoured = F.col("_by_admin").isNotNull() & F.col("_role").isNotNull() & (F.col("_role") != "admin")
-    first = (r.filter(honoured).groupBy("account_id")
-             .agg(F.min(F.struct("requested_at", "removal_id")).alias("_f"))
-             .select("account_id", F.col("_f.removal_id").alias("_first_id")))
     owned = images.filter(F.col("owner_id").isNotNull()).groupBy(F.col("owner_id").alias("account_id")).agg(
-        F.countDistinct("image_id").alias("_owned"))
-    r = r.join(first, "account_id", "left").join(owned, "account_id", "left")
-    outcome = (F.when(F.col("_by_admin").isNull(), "not_authorized")
-               .when(F.col("_role").isNull(), "unknown_account")
-               .when(F.col("_role") == "admin", "protected")
-               .when(F.col("removal_id") != F.col("_first_id"), "already_removed")
-               .otherwise("removed"))
-    n_images = F.when(outcome == "removed", F.coalesce("_owned", F.lit(0))).otherwise(F.lit(0)).cast("bigint")
-    return r.select("removal_id", "account_id", outcome.alias("outcome"), n_images.alias("n_images"))
+        F.countDistinct("image_id").alias("n_owned"))
+    judgement = (F.when(F.col("_by_admin").isNull(), "not_authorized")
+                 .when(F.col("_role").isNull(), "unknown_account")
+                 .when(F.col("_role") == "admin", "protected").otherwise("honoured"))
+    return (removals.join(admins, "requested_by", "left").join(targets, "account_id", "left")
+            .join(owned, "account_id", "left")
+            .select("removal_id", "account_id", "requested_at", judgement.alias("judgement"), "n_owned"))
 
 
 def account_removal_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """One outcome per administrator removal, appended to the audit table."""
-    images = read_table(spark, root, "images").select("image_id", "owner_id").dropDuplicates(["image_id"])
-    outcomes = removal_outcome_frame(read_table(spark, root, "account_removals"),
-                                     read_table(spark, root, "accounts"), images)
-    return append_audit(spark, outcomes, _index_family(spark, root).replace("hash_index", "removal_audit"),
-                        "removal_id")
+    """One outcome per administrator removal; the judged removals are appended to the audit table."""
+    judged = judge_removals(read_table(spark, root, "account_removals"), read_table(spark, root, "accounts"),
+                            stored_owners(spark, root))
+    audit = append_audit(spark, judged, _index_family(spark, root).replace("hash_index", "judged_removals"), "removal_id")
+    n_images = F.when(F.col("outcome") == "removed", F.coalesce("n_owned", F.lit(0))).otherwise(F.lit(0)).cast("bigint")
+    return settle(audit, "account_id", "removal_id").select("removal_id", "account_id", "outcome", n_images.alias("n_images"))
 
 
 def remove_accounts(spark: SparkSession, root: str) -> DataFrame:

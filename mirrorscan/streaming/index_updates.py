@@ -3,10 +3,10 @@
 Registrations: each micro-batch fingerprints the new stored objects and
 upserts them by image_id (a later batch wins); undecodable objects go to a
 quarantine table. Takedowns: redelivered requests are dropped by stream
-state; each micro-batch records one outcome per new request and appends a
-tombstone for every image it removes; the current index is the built index
-without its tombstones, so deleting is an append and a replayed batch changes
-nothing.
+state; each micro-batch appends its requests, judged by owner alone. The
+current index is the built index without the images of honoured requests, and
+outcomes follow from the requests' dates, so neither depends on how requests
+were batched, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from mirrorscan.operators.decode import image_features
 from mirrorscan.plans.index import hash_index_path
+from mirrorscan.plans.maintenance import judge_takedowns, settle, stored_owners
 from mirrorscan.sources import store
 from mirrorscan.sources.tables import IMAGES, TAKEDOWN_REQUESTS, table_path
 from mirrorscan.streaming import sink
 
 REGISTERED = "image_id long, owner_id long, registered_at timestamp, fp string, seq long"
 QUARANTINED = "image_id long, bucket string, object_key string, reason string, seq long"
-OUTCOMES = "request_id long, image_id long, requester_id long, outcome string, seq long"
-TOMBSTONES = "image_id long, request_id long, seq long"
+JUDGED = "request_id long, image_id long, requester_id long, requested_at timestamp, judgement string"
 
 
 def _stream(spark: SparkSession, schema, source: str, glob: str | None, max_files: int | None):
@@ -79,55 +79,39 @@ def stream_index_registrations(spark: SparkSession, root: str) -> DataFrame:
 
 
 class Takedowns:
-    """Takedown stream against a built index: outcomes and tombstones."""
+    """Takedown stream against a built index; ``images`` has the owner of every stored image."""
 
-    def __init__(self, spark: SparkSession, source: str, index_path: str, glob: str | None = None,
+    def __init__(self, spark: SparkSession, source: str, index_path: str, images: DataFrame,
                  name: str | None = None, max_files_per_trigger: int | None = None):
-        self.spark = spark
-        self.source, self.glob, self.max_files = source, glob, max_files_per_trigger
-        self.index_path = index_path
-        key = name or store.source_key(spark, [source], {"index": index_path, "glob": glob})
-        self.root = f"{store.work_root(spark)}/streams/takedowns/{key}"
+        self.spark, self.source, self.max_files = spark, source, max_files_per_trigger
+        self.index_path, self.images = index_path, images
+        key = name or store.source_key(spark, [source], {"index": index_path})
+        self.root = f"{store.work_root(spark)}/streams/judged_takedowns/{key}"
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        index = store.read_version(spark, self.index_path).select("image_id", "owner_id")
-        gone = sink.read_table(spark, f"{self.root}/tombstones", TOMBSTONES).select("image_id").distinct()
-        owners = index.select("image_id", F.col("owner_id").alias("_owner"), F.lit(True).alias("_indexed"))
-        r = batch.join(owners, "image_id", "left").join(gone.withColumn("_gone", F.lit(True)), "image_id", "left")
-        qualifies = F.col("_owner").isNotNull() & (F.col("_owner") == F.col("requester_id"))
-        first = (r.filter(qualifies & F.col("_gone").isNull()).groupBy("image_id")
-                 .agg(F.min(F.struct("requested_at", "request_id")).alias("_f"))
-                 .select("image_id", F.col("_f.request_id").alias("_first")))
-        r = r.join(first, "image_id", "left")
-        outcome = (F.when(F.col("image_id").isNull() | F.col("_indexed").isNull(), "unknown_image")
-                   .when(~F.coalesce(qualifies, F.lit(False)), "not_owner")
-                   .when(F.col("_gone").isNotNull() | (F.col("request_id") != F.col("_first")), "already_removed")
-                   .otherwise("removed"))
-        out = r.select("request_id", "image_id", "requester_id", outcome.alias("outcome"),
-                       F.lit(batch_id).cast("long").alias("seq")).checkpoint(eager=True)
-        sink.write_attempt(out.filter(F.col("outcome") == "removed").select("image_id", "request_id", "seq"),
-                           f"{self.root}/tombstones", batch_id)
-        sink.write_attempt(out, f"{self.root}/outcomes", batch_id)
+        sink.write_attempt(judge_takedowns(batch, self.images), f"{self.root}/judged", batch_id)
 
     def run(self) -> None:
         # a request seen in any earlier batch is dropped by state kept in the
-        # checkpoint, so a batch never rereads the outcomes written so far
-        requests = _stream(self.spark, TAKEDOWN_REQUESTS, self.source, self.glob, self.max_files)
+        # checkpoint, so a batch never rereads the requests judged so far
+        requests = _stream(self.spark, TAKEDOWN_REQUESTS, self.source, None, self.max_files)
         _run(requests.dropDuplicates(["request_id"]), self._batch, f"{self.root}/checkpoint")
 
+    def _judged(self) -> DataFrame:
+        return sink.read_table(self.spark, f"{self.root}/judged", JUDGED, key=["request_id"])
+
     def index(self) -> DataFrame:
-        gone = sink.read_table(self.spark, f"{self.root}/tombstones", TOMBSTONES).select("image_id")
+        gone = self._judged().filter("judgement = 'honoured'").select("image_id")
         return store.read_version(self.spark, self.index_path).join(gone, "image_id", "left_anti")
 
     def outcomes(self) -> DataFrame:
-        return sink.read_table(self.spark, f"{self.root}/outcomes", OUTCOMES, key=["request_id"])
+        return settle(self._judged(), "image_id", "request_id").select("request_id", "image_id", "requester_id", "outcome")
 
 
 def stream_takedowns(spark: SparkSession, root: str) -> DataFrame:
     """Run (or resume) the takedown stream against the built index; return the current index."""
     index_path = hash_index_path(spark, root)
-    t = Takedowns(spark, f"{root}/takedown_requests[.]parquet", index_path,
+    t = Takedowns(spark, f"{root}/takedown_requests[.]parquet", index_path, stored_owners(spark, root),
                   name=store.source_key(spark, [table_path(root, "takedown_requests")], {"index": index_path}))
     t.run()
     return t.index().select("image_id", "owner_id", "fp")

@@ -33,7 +33,7 @@ def screen(uploads: DataFrame, index: DataFrame, hash_size: int, radius: int) ->
     """Verdict per distinct upload: the rank-1 index match within the radius, or not found."""
     fp_col, words_col = ("fp32", "words32") if hash_size == 32 else ("fp8", "words8")
     feats = image_features(uploads.select("upload_id", "account_id", "uploaded_at", "received_at", "content"),
-                           ("valid", fp_col, words_col))
+                           ("valid", fp_col, words_col)).checkpoint()  # used three times, decoded once
     queries = feats.filter("valid").select("upload_id", F.col(fp_col).alias("fp"), F.col(words_col).alias("words"))
     matches = fingerprint_matches(queries, index.select("image_id", "fp", "words"), "upload_id", "image_id",
                                   radius, hash_size)
@@ -41,9 +41,10 @@ def screen(uploads: DataFrame, index: DataFrame, hash_size: int, radius: int) ->
     best = nearest_match(matches, "upload_id", ["distance", "fp", "image_id"], ["object_key"])
     out = feats.select("upload_id", "account_id", "valid", "uploaded_at", "received_at").join(
         best, "upload_id", "left")
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("uploaded_at") / 86400).cast("int"))
     return out.select("upload_id", "account_id", "valid", F.col("image_id").isNotNull().alias("found"),
                       "image_id", "object_key", F.col("distance").cast("int"), "uploaded_at", "received_at",
-                      F.to_date("uploaded_at").alias("upload_day"))
+                      utc_day.alias("upload_day"))
 
 
 def daily_counts(verdicts: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ class Screening:
             return
         table = self._daily_table()
         latest = store.latest_version(spark, table, tag="daily")
-        touched = self.final_verdicts().filter(F.col("upload_day").isin(days))
+        touched = sink.read_table(spark, self.verdicts, VERDICTS, key=["upload_id"], where=F.col("upload_day").isin(days))
         counts = daily_counts(touched)
         if latest is not None:
             old = store.read_version(spark, latest).filter(~F.col("upload_day").isin(days))

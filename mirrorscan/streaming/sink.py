@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorscan.sources.store import _hadoop
@@ -42,8 +42,11 @@ def complete_attempts(spark: SparkSession, table: str) -> list[str]:
 
 
 def read_table(spark: SparkSession, table: str, schema: str, key: list[str] | None = None,
-               latest_by: str | None = None) -> DataFrame:
-    """Rows of all complete attempts; one row per ``key`` (the one with the largest ``latest_by``)."""
+               latest_by: str | None = None, where: Column | None = None) -> DataFrame:
+    """Rows of all complete attempts; one row per ``key`` (the one with the largest ``latest_by``).
+
+    ``where`` picks rows before that, so that a condition on partitions spares reading the others.
+    """
     paths = complete_attempts(spark, table)
     if not paths:
         return spark.createDataFrame([], schema)
@@ -51,6 +54,8 @@ def read_table(spark: SparkSession, table: str, schema: str, key: list[str] | No
     full = f"{schema}, batch long, attempt string"
     rows = spark.read.schema(full).option("basePath", table).parquet(*paths)
     rows = rows.select(*[f.name for f in spark.createDataFrame([], schema).schema.fields])
+    if where is not None:
+        rows = rows.filter(where)
     if not key:
         return rows
     if latest_by:

@@ -3,9 +3,13 @@ import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from mirrorscan.plans import index, maintenance
 from mirrorscan.plans.catalog import image_catalog
+from mirrorscan.sources import store
+from mirrorscan.streaming import screening
 from mirrorscan.streaming.index_updates import Registrations, Takedowns
 
 
@@ -31,10 +35,12 @@ def _run_with_restart(parts, make):
 
 def test_takedown_stream_equals_batch_outcomes(spark, sf001):
     table = pq.read_table(f"{sf001}/takedown_requests.parquet")
-    table = table.take(pc.sort_indices(table, [("requested_at", "ascending"), ("request_id", "ascending")]))
+    table = table.take(pc.sort_indices(table, [("requested_at", "descending")]))  # the latest requests arrive first
     idx = index.hash_index_path(spark, sf001)
+    images = maintenance.stored_owners(spark, sf001)
     stream = _run_with_restart(_feed(table), lambda folder: Takedowns(
-        spark, folder, idx, name="takedown-restart-test", max_files_per_trigger=1))
+        spark, folder, idx, images, name="takedown-restart-test", max_files_per_trigger=1))
+    stream._batch(spark.read.parquet(f"{sf001}/takedown_requests.parquet").dropDuplicates(["request_id"]), 1)  # a replay
     got = {r.request_id: r.outcome for r in stream.outcomes().collect()}
     exp = {r.request_id: r.outcome for r in maintenance.takedown_outcomes(spark, sf001).collect()}
     assert got == exp
@@ -52,3 +58,25 @@ def test_registration_stream_equals_batch_fingerprints(spark, sf001):
     assert len(got) == len({r.image_id for r in got})
     exp = {(r.image_id, r.fp32) for r in image_catalog(spark, sf001).filter("valid").collect()}
     assert {(r.image_id, r.fp) for r in got} == exp
+
+
+def test_dictionary_is_written_if_the_build_stopped_before_it(spark, sf001, monkeypatch):
+    monkeypatch.setattr(index.store, "CODE_VERSION", "stopped build")  # names a fresh index
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(index, "_write_dictionary", lambda *_: (_ for _ in ()).throw(InterruptedError()))
+        index.write_hash_index(spark, sf001)
+    images = index.hash_dictionary(spark, sf001).select(F.explode("image_ids")).count()
+    assert images == index.load_index(spark, sf001)[0].count()
+
+
+def test_days_are_utc_whatever_the_session_zone(spark, sf001):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    rows = spark.read.parquet(f"{sf001}/uploads.parquet").dropDuplicates(["upload_id"])
+    stored = store.read_version(spark, index.hash_index_path(spark, sf001))
+    want = {r.upload_id: r.day for r in rows.select("upload_id", F.to_date("uploaded_at").alias("day")).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = {r.upload_id: r.upload_day for r in screening.screen(rows, stored, 32, 10).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == want
