@@ -178,8 +178,11 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     banded = classes.select("node", F.explode("bands").alias("band"))
     hubs = (banded.groupBy("band").agg(F.min("node").alias("src"), F.max("node").alias("last"))
             .filter("src < last").select("band", "src"))
-    ties = banded.join(hubs, "band").filter("node > src").select("src", F.col("node").alias("dst")).distinct()
-    ties = ties.checkpoint()
+    # a text is tied to the first of its bands' hubs, and that hub to the others, which near copies share
+    stars = (banded.join(hubs, "band").filter("node > src").groupBy("node")
+             .agg(F.collect_set("src").alias("hubs")).withColumn("src", F.array_min("hubs")))
+    ties = (stars.select("src", F.explode(F.array_union(F.array("node"), "hubs")).alias("dst"))
+            .filter("src <> dst").distinct().checkpoint())
     family = connected_components(_ends(ties), ties).select(F.col("id").alias("node"), F.col("component").alias("family"))
 
     blocks = family.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
