@@ -13,7 +13,7 @@ Two band layouts:
   fingerprints at radius 10), at least ``n_words - r`` whole words are equal,
   so the join key is (word index, word).
 * ``probe``: otherwise each word is cut into four 16-bit bands and the query
-  side probes every value within ``floor(r/m)`` bits of its band.
+  side probes every value within a few bits of its band (``band_limits``).
   With ``sparse_top=True`` the probe bands are taken from the highest non-zero
   word (and lower words while the bits above stay within the radius), which
   keeps the join selective for values whose bits sit in a narrow window, such
@@ -85,27 +85,51 @@ def _band_entries(words: str, n_words: int, radius: int, sparse_top: bool) -> Co
                     & (F.element_at(above_arr, e["t"] + 1) <= radius))
 
 
+def band_limits(radius: int, bands: int) -> list[int]:
+    """For each band, the bits that may differ there; a negative limit leaves the band out.
+
+    If every band exceeded its limit, the total would be at least the sum of the limits plus the number of bands.
+    Limits that sum to ``radius - bands + 1`` put that beyond the radius, so no pair is missed.
+    """
+    least, more = divmod(radius - bands + 1, bands)
+    return [least + (b < more) for b in range(bands)]
+
+
 def _probe_scheme(q: DataFrame, c: DataFrame, n_words: int, radius: int, sparse_top: bool) -> DataFrame:
     bands_per_word = 64 // BAND_BITS
     if sparse_top:
-        m = bands_per_word  # the pigeonhole runs over the four bands of one word
+        # the bands of one word; its lowest is left out, as it is zero for nearly all rounded values
+        limits = [-1, *band_limits(radius, bands_per_word - 1)] * n_words
     else:
-        m = bands_per_word * n_words
-    rb = radius // m
-    masks = F.array(*[F.lit(x) for x in probe_masks(BAND_BITS, rb)])
-    qe = q.select("qk", "qw", F.explode(_band_entries("qw", n_words, radius, sparse_top)).alias("e"))
+        limits = band_limits(radius, bands_per_word * n_words)
+    used = [i for i, limit in enumerate(limits) if limit >= 0]
+
+    def entries(words: str) -> Column:
+        kept = F.array(*[F.lit(i) for i in used])
+        return F.filter(_band_entries(words, n_words, radius, sparse_top),
+                        lambda e: F.array_contains(kept, e["t"] * bands_per_word + e["j"]))
+
+    def masks(band: Column) -> Column:
+        by_limit = {}
+        for i in used:
+            by_limit.setdefault(limits[i], []).append(i)
+        return F.coalesce(*[F.when(band.isin(bands), F.expr(f"array({','.join(map(str, probe_masks(BAND_BITS, limit)))})"))
+                            for limit, bands in by_limit.items()])
+
+    qe = q.select("qk", "qw", F.explode(entries("qw")).alias("e"))
     qe = qe.select("qk", "qw", F.col("e.t").alias("t"), F.col("e.j").alias("j"),
-                   F.explode(F.transform(masks, lambda x: F.col("e.v").bitwiseXOR(x))).alias("v"))
-    ce = c.select("ck", "cw", F.explode(_band_entries("cw", n_words, radius, sparse_top)).alias("e"))
+                   F.explode(F.transform(masks(F.col("e.t") * bands_per_word + F.col("e.j")),
+                                         lambda x: F.col("e.v").bitwiseXOR(x))).alias("v"))
+    ce = c.select("ck", "cw", F.explode(entries("cw")).alias("e"))
     ce = ce.select("ck", "cw", F.col("e.t").alias("t"), F.col("e.j").alias("j"), F.col("e.v").alias("v"))
     cand = qe.join(ce, ["t", "j", "v"])
 
     def near(t: int, j: int) -> Column:
-        return F.bit_count(slice16(F.col("qw")[t], j).bitwiseXOR(slice16(F.col("cw")[t], j))) <= rb
+        apart = F.bit_count(slice16(F.col("qw")[t], j).bitwiseXOR(slice16(F.col("cw")[t], j)))
+        return apart <= limits[t * bands_per_word + j]
 
     # keep the pair only at its first meeting point (t, j) in scan order
     conds = []
-    order = [(t, j) for t in range(n_words) for j in range(bands_per_word)]
     if sparse_top:
         # both sides have entries at min(top(q), top(c)); only that word counts
         def top(col: str) -> Column:
@@ -116,7 +140,7 @@ def _probe_scheme(q: DataFrame, c: DataFrame, n_words: int, radius: int, sparse_
             conds.append((F.col("j") <= j) | ~F.coalesce(*[
                 F.when(F.col("t") == t, near(t, j)) for t in range(n_words)]))
     else:
-        for (t, j) in order:
+        for t, j in (divmod(i, bands_per_word) for i in used):
             earlier = (F.col("t") > t) | ((F.col("t") == t) & (F.col("j") > j))
             conds.append(~earlier | ~near(t, j))
     return cand.filter(_all(conds)).select("qk", "ck", "qw", "cw")

@@ -1,8 +1,9 @@
 """Decoded-feature tables of the stored objects and of the uploads.
 
-Decoding is the costly step, so each source is decoded once per input
-signature and kept as a small table (no bytes) in the shared work folder;
-every job that needs validity, sizes or fingerprints starts from it.
+Decoding is the costly step, so each file of a source is decoded once and its
+features are kept as a small table (no bytes) in the shared work folder; every
+job that needs validity, sizes or fingerprints starts from it. Files added to a
+source later are decoded alone and join the stored rows.
 
 Duplicate rows are dropped after decoding: the bytes never enter a shuffle,
 only the small feature rows do.
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mirrorscan.operators.decode import SMALL_FEATURES, image_features
 from mirrorscan.sources import store
-from mirrorscan.sources.tables import read_table, table_path
+from mirrorscan.sources.tables import SCHEMAS, table_path
 
 IMAGE_COLUMNS = ["image_id", "bucket", "object_key", "owner_id", "registered_at",
                  "content_type", "byte_size", "content"]
@@ -22,19 +23,18 @@ UPLOAD_COLUMNS = ["upload_id", "account_id", "file_name", "content_type", "uploa
                   "received_at", "content"]
 
 
+def _catalog(spark: SparkSession, root: str, table: str, columns: list[str], key: str) -> DataFrame:
+    def build(files: list[str]) -> DataFrame:
+        rows = spark.read.schema(SCHEMAS[table]).parquet(*files).select(*columns)
+        return image_features(rows, SMALL_FEATURES).dropDuplicates([key])
+    return store.extend(spark, f"{table}_catalog", table_path(root, table), {"features": list(SMALL_FEATURES)}, key, build)
+
+
 def image_catalog(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct image_id with its decoded features (no bytes)."""
-    def build():
-        images = read_table(spark, root, "images").select(*IMAGE_COLUMNS)
-        return image_features(images, SMALL_FEATURES).dropDuplicates(["image_id"])
-    return store.materialize(spark, "image_catalog", [table_path(root, "images")],
-                             {"features": list(SMALL_FEATURES)}, build)
+    return _catalog(spark, root, "images", IMAGE_COLUMNS, "image_id")
 
 
 def upload_catalog(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct upload_id with its decoded features (no bytes)."""
-    def build():
-        uploads = read_table(spark, root, "uploads").select(*UPLOAD_COLUMNS)
-        return image_features(uploads, SMALL_FEATURES).dropDuplicates(["upload_id"])
-    return store.materialize(spark, "upload_catalog", [table_path(root, "uploads")],
-                             {"features": list(SMALL_FEATURES)}, build)
+    return _catalog(spark, root, "uploads", UPLOAD_COLUMNS, "upload_id")

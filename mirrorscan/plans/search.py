@@ -45,6 +45,20 @@ def fingerprint_matches(queries: DataFrame, corpus: DataFrame, q_key: str, c_key
             .select(q_key, c_key, F.col("c_fp").alias("fp"), "distance"))
 
 
+def nearest_image(queries: DataFrame, corpus: DataFrame, q_key: str, c_key: str, radius: int, hash_size: int,
+                  order: list[str]) -> DataFrame:
+    """``q_key`` and ``order`` of each query's first match within ``radius``.
+
+    ``order`` may name distance, fp and ``c_key``. The smallest ``c_key`` stands for all rows of a fingerprint, so
+    popular copies are never expanded.
+    """
+    named = _distinct_fps(corpus.select(c_key, "fp", "words"))
+    pairs = hamming_join(_distinct_fps(queries), named, radius, n_words(hash_size)).withColumnRenamed("c_fp", "fp")
+    pairs = pairs.join(named.select("fp", F.col("min_key").alias(c_key)), "fp")
+    best = nearest_match(pairs, "q_fp", order, [])
+    return best.join(queries.select(q_key, F.col("fp").alias("q_fp")), "q_fp").select(q_key, *order)
+
+
 def search_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Every indexed image within the index's radius of each valid upload, nearest first."""
     index, params = load_index(spark, root)
@@ -70,8 +84,10 @@ def range_join_8(spark: SparkSession, root: str) -> DataFrame:
 
 def upload_verdicts_8(spark: SparkSession, root: str) -> DataFrame:
     """One verdict per upload at size 8: its nearest stored image, or not found."""
-    best = nearest_match(_small_search(spark, root, SMALL_RADIUS), "upload_id", ["distance", "image_id"], [])
-    uploads = upload_catalog(spark, root).select("upload_id", "valid")
+    found = upload_catalog(spark, root)
+    best = nearest_image(_fingerprints(found, "upload_id", 8), _fingerprints(image_catalog(spark, root), "image_id", 8),
+                         "upload_id", "image_id", SMALL_RADIUS, 8, ["distance", "image_id"])
+    uploads = found.select("upload_id", "valid")
     out = uploads.join(best, "upload_id", "left")
     return out.select("upload_id", "valid", F.col("image_id").isNotNull().alias("found"),
                       "image_id", "distance")
@@ -83,8 +99,9 @@ def radius_sweep(spark: SparkSession, root: str) -> DataFrame:
     corpus = _fingerprints(image_catalog(spark, root), "image_id", 8)
     qf, cf = _distinct_fps(queries), _distinct_fps(corpus)
     pairs = hamming_join(qf, cf, MAX_SWEEP, 1)
+    store.work_root(spark)  # makes sure checkpoints have a folder
     pairs = (pairs.join(qf.select(F.col("fp").alias("q_fp"), F.col("n").alias("n_q")), "q_fp")
-             .join(cf.select(F.col("fp").alias("c_fp"), F.col("n").alias("n_c")), "c_fp"))
+             .join(cf.select(F.col("fp").alias("c_fp"), F.col("n").alias("n_c")), "c_fp")).checkpoint()  # used three times
     by_pairs = pairs.groupBy(F.col("distance").alias("radius")).agg(
         F.sum(F.col("n_q") * F.col("n_c")).alias("d_pairs"))
     by_query = (pairs.groupBy("q_fp").agg(F.min("distance").alias("d"), F.first("n_q").alias("n_q"))
@@ -108,34 +125,27 @@ def _no_pairs(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "q_fp string, c_fp string, distance int, min_c long, n long")
 
 
-NEAREST_RADII = (10, 15, 19)  # radii tried in turn before the leftover scan
-SCAN_PAIRS = 50_000_000  # open queries x corpus fingerprints compared directly instead of another round
+NEAREST_RADII = (10, 12, 14)  # radii tried in turn before the leftover scan
 
 
 def nearest_images(queries: DataFrame, corpus: DataFrame, q_key: str, c_key: str, k: int,
-                   hash_size: int, radii: tuple = NEAREST_RADII, scan_block: int = 50_000,
-                   scan_pairs: int = SCAN_PAIRS) -> DataFrame:
+                   hash_size: int, radii: tuple = NEAREST_RADII, scan_block: int = 50_000) -> DataFrame:
     """The k nearest corpus rows of every query by (distance, c_key), whatever the distance.
 
     A query whose fingerprint has at least k corpus rows within radius r has
     its k nearest inside r, so queries are answered by banded range joins at
     growing radii and leave the search as soon as they have k rows. The
-    queries still open after the largest radius, or earlier once open queries
-    times corpus fingerprints is at most ``scan_pairs``, are compared with
-    every distinct corpus fingerprint, in broadcast blocks of at most
-    ``scan_block`` query fingerprints, keeping the k best per query inside
-    each task.
+    queries still open after the largest radius are compared with every
+    distinct corpus fingerprint, in broadcast blocks of at most ``scan_block``
+    query fingerprints, keeping the k best per query inside each task.
     """
     nw = n_words(hash_size)
     qf = _distinct_fps(queries).select("fp", "words")
     cf = _distinct_fps(corpus).select("fp", "words", F.col("min_key").alias("min_c"), "n")
     store.work_root(queries.sparkSession)  # makes sure checkpoints have a folder
-    n_corpus = cf.count()
     pending = qf
     found = []
     for r in radii:
-        if pending.count() * n_corpus <= scan_pairs:
-            break  # comparing what is left directly is cheaper than another round
         near = hamming_join(pending, cf.select("fp", "words"), r, nw)
         near = near.join(cf.select(F.col("fp").alias("c_fp"), "min_c", "n"), "c_fp")
         counts = near.groupBy("q_fp").agg(F.sum("n").alias("_within"))
@@ -169,11 +179,15 @@ def nearest_images(queries: DataFrame, corpus: DataFrame, q_key: str, c_key: str
     return best.join(q, "q_fp").select(q_key, c_key, "distance", "rank")
 
 
-def nearest_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """For each valid upload, the five stored images with the nearest size-8 fingerprints."""
+def _nearest_stored(spark: SparkSession, root: str, k: int) -> DataFrame:
     queries = _fingerprints(upload_catalog(spark, root), "upload_id", 8)
     corpus = _fingerprints(image_catalog(spark, root), "image_id", 8)
-    return nearest_images(queries, corpus, "upload_id", "image_id", 5, 8)
+    return nearest_images(queries, corpus, "upload_id", "image_id", k, 8)
+
+
+def nearest_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """For each valid upload, the five stored images with the nearest size-8 fingerprints."""
+    return _nearest_stored(spark, root, 5)
 
 
 QUANTILES = (0.5, 0.9, 0.99)
@@ -181,7 +195,7 @@ QUANTILES = (0.5, 0.9, 0.99)
 
 def approx_distance_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Quantiles of each upload's nearest size-8 distance, by a one-pass sketch."""
-    nearest = nearest_fingerprints(spark, root).filter("rank = 1")
+    nearest = _nearest_stored(spark, root, 1)
     q = nearest.agg(F.percentile_approx("distance", list(QUANTILES), 10000).alias("d"))
     return q.select(F.posexplode("d").alias("i", "distance")).select(
         F.element_at(F.array(*[F.lit(x) for x in QUANTILES]), F.col("i") + 1).alias("q"),

@@ -40,7 +40,7 @@ def merge_by_key(spark: SparkSession, fresh: DataFrame, name: str, key: str, tag
 def ingest_uploads(spark: SparkSession, root: str) -> DataFrame:
     """One clean row per upload, damaged files flagged; merged into the upload table."""
     clean = clean_uploads(upload_catalog(spark, root))
-    feed = store.source_key(spark, [table_path(root, "uploads")])
+    feed = store.continued_key(spark, table_path(root, "uploads"))
     path = merge_by_key(spark, clean, f"uploads_clean/{feed}", "upload_id", "ingest")
     stored = store.read_version(spark, path)
     merge_by_key(spark, stored.filter(~F.col("valid")), f"uploads_quarantine/{feed}", "upload_id", "ingest")

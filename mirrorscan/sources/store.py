@@ -12,8 +12,9 @@ leaves an incomplete folder that readers ignore, and a rerun writes one new
 complete version. Older versions stay readable.
 
 ``materialize`` keeps one copy of a derived table per input signature (paths,
-sizes and modification times of the inputs plus parameters), so several jobs
-over the same corpus decode its images once.
+sizes and modification times of the inputs plus parameters). ``extend`` keeps a
+derived table that grows with its source: files added to the source are worked
+on once, and what is stored for earlier files stays as it is.
 """
 
 from __future__ import annotations
@@ -141,6 +142,48 @@ def read_version(spark: SparkSession, version_path: str) -> DataFrame:
     return spark.read.parquet(f"{version_path}/data")
 
 
+def source_files(spark: SparkSession, path: str) -> list[tuple]:
+    """(path, length, modification time) of each data file of the table at ``path``."""
+    [(_, entries)] = input_signature(spark, [path])
+    return [tuple(e) for e in entries or [] if not e[0].rsplit("/", 1)[-1].startswith(("_", "."))]
+
+
+def continued_key(spark: SparkSession, path: str, params: dict | None = None) -> str:
+    """Name for what is stored about the table at ``path``; it stays the same while files are only added.
+
+    A changed or removed file gives a new name, so that everything stored for the table starts afresh.
+    """
+    files = source_files(spark, path)
+    table = f"sources/{_digest([CODE_VERSION, path])}"
+    latest = latest_version(spark, table, tag="files")
+    known = {tuple(r) for r in read_version(spark, latest).collect()} if latest else set()
+    continued = latest is not None and known <= set(files)
+    name = read_params(spark, latest)["name"] if continued else uuid.uuid4().hex[:20]
+    if not continued or len(known) < len(files):
+        write_version(spark.createDataFrame(files, "path string, length long, modified long").coalesce(1), table,
+                      {"name": name}, tag="files")
+    return _digest([name, params or {}])
+
+
+def extend(spark: SparkSession, name: str, path: str, params: dict, key: str, build) -> DataFrame:
+    """The stored table derived from the table at ``path``, brought up to date with files added since.
+
+    ``build(files)`` returns the rows of the given files, one per ``key``; rows whose key is stored already are
+    left out, as they are copies.
+    """
+    table = f"cache/{name}/{continued_key(spark, path, params)}"
+    versions = complete_versions(spark, table)
+    done = {f for v in versions for f in read_params(spark, v)["files"]}
+    fresh = [f for f, _, _ in source_files(spark, path) if f not in done]
+    if fresh or not versions:
+        rows = build(fresh or [path])
+        if versions:
+            stored = spark.read.parquet(*[f"{v}/data" for v in versions]).select(key)
+            rows = rows.join(stored, key, "left_anti").select(rows.columns)
+        versions.append(write_version(rows, table, {"files": fresh}))
+    return spark.read.parquet(*[f"{v}/data" for v in versions])
+
+
 def materialize(spark: SparkSession, name: str, inputs: list[str], params: dict, build) -> DataFrame:
     """Return the stored copy of a derived table, building it once per input signature.
 

@@ -27,7 +27,7 @@ JUDGED = "request_id long, image_id long, requester_id long, requested_at timest
 
 
 def _stream(spark: SparkSession, schema, source: str, glob: str | None, max_files: int | None):
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", sink.ANY_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:
@@ -73,7 +73,7 @@ class Registrations:
 def stream_index_registrations(spark: SparkSession, root: str) -> DataFrame:
     """Run (or resume) the registration stream over the stored objects; return the index."""
     r = Registrations(spark, f"{root}/images[.]parquet",
-                      name=store.source_key(spark, [table_path(root, "images")]))
+                      name=store.continued_key(spark, table_path(root, "images")))
     r.run()
     return r.index().select("image_id", "owner_id", "registered_at", "fp")
 
@@ -112,6 +112,6 @@ def stream_takedowns(spark: SparkSession, root: str) -> DataFrame:
     """Run (or resume) the takedown stream against the built index; return the current index."""
     index_path = hash_index_path(spark, root)
     t = Takedowns(spark, f"{root}/takedown_requests[.]parquet", index_path, stored_owners(spark, root),
-                  name=store.source_key(spark, [table_path(root, "takedown_requests")], {"index": index_path}))
+                  name=store.continued_key(spark, table_path(root, "takedown_requests"), {"index": index_path}))
     t.run()
     return t.index().select("image_id", "owner_id", "fp")

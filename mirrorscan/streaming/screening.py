@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorscan.operators.decode import image_features
-from mirrorscan.operators.matching import nearest_match
 from mirrorscan.plans.index import hash_index_path
-from mirrorscan.plans.search import fingerprint_matches
+from mirrorscan.plans.search import nearest_image
 from mirrorscan.sources import store
 from mirrorscan.sources.tables import UPLOADS, table_path
 from mirrorscan.streaming import sink
@@ -35,10 +34,9 @@ def screen(uploads: DataFrame, index: DataFrame, hash_size: int, radius: int) ->
     feats = image_features(uploads.select("upload_id", "account_id", "uploaded_at", "received_at", "content"),
                            ("valid", fp_col, words_col)).checkpoint()  # used three times, decoded once
     queries = feats.filter("valid").select("upload_id", F.col(fp_col).alias("fp"), F.col(words_col).alias("words"))
-    matches = fingerprint_matches(queries, index.select("image_id", "fp", "words"), "upload_id", "image_id",
-                                  radius, hash_size)
-    matches = matches.join(index.select("image_id", "object_key"), "image_id")
-    best = nearest_match(matches, "upload_id", ["distance", "fp", "image_id"], ["object_key"])
+    best = nearest_image(queries, index.select("image_id", "fp", "words"), "upload_id", "image_id", radius, hash_size,
+                         ["distance", "fp", "image_id"])
+    best = best.join(index.select("image_id", "object_key"), "image_id")
     out = feats.select("upload_id", "account_id", "valid", "uploaded_at", "received_at").join(
         best, "upload_id", "left")
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("uploaded_at") / 86400).cast("int"))
@@ -102,7 +100,7 @@ class Screening:
         store.write_version(counts, table, {"stream": self.root}, tag="daily")
 
     def run(self) -> None:
-        reader = self.spark.readStream.schema(UPLOADS)
+        reader = self.spark.readStream.schema(UPLOADS).option("maxFileAge", sink.ANY_AGE)
         if self.glob:
             reader = reader.option("pathGlobFilter", self.glob)
         if self.max_files:
@@ -130,7 +128,7 @@ class Screening:
 def screening_for(spark: SparkSession, root: str) -> Screening:
     """The screening stream of a registry's upload table against its built index."""
     return Screening(spark, f"{root}/uploads[.]parquet", hash_index_path(spark, root),
-                     name=store.source_key(spark, [table_path(root, "uploads")], {"index": hash_index_path(spark, root)}))
+                     name=store.continued_key(spark, table_path(root, "uploads"), {"index": hash_index_path(spark, root)}))
 
 
 def screen_upload_stream(spark: SparkSession, root: str) -> DataFrame:

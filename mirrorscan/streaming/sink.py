@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from mirrorscan.sources.store import _hadoop
 
+ANY_AGE = "36500d"  # streams also take files that are much older than those read before
+
 
 def write_attempt(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> str:
     path = f"{table}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"

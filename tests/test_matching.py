@@ -93,7 +93,7 @@ def test_nearest_images_equals_brute_force(spark, radii):
                                     "upload_id long, fp string, words array<bigint>")
     got = {(r.upload_id, r.image_id): (r.distance, r.rank)
            for r in nearest_images(queries, corpus, "upload_id", "image_id", 5, 8, radii=radii,
-                                                 scan_block=3, scan_pairs=0).collect()}
+                                                 scan_block=3).collect()}
     exp = {}
     for q in queries.collect():
         ds = sorted((bin((q.words[0] ^ c.words[0]) & ((1 << 64) - 1)).count("1"), c.image_id)
