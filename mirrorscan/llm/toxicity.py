@@ -127,19 +127,28 @@ def word_features(word: str) -> tuple[str, ...]:
 
 def _trigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter = Counter()
+    words: Counter = Counter()
+
+    def spell() -> None:
+        for word, n in words.items():
+            padded = f"  {word} "
+            for i in range(len(padded) - 2):
+                counts[padded[i:i + 3]] += n
+        words.clear()
+
     for batch in batches:
-        for text in batch.column(0).to_pylist():
-            words = WORD.findall(text.lower())
-            for word, n in Counter(words).items():
-                padded = f"  {word} "
-                for i in range(len(padded) - 2):
-                    counts[padded[i:i + 3]] += n
+        for text in batch.column(0):
+            words.update(WORD.findall(text.as_py().lower()))
+            if len(words) > 200_000:
+                spell()
+    spell()
     yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())],
                                      ["gram", "n"])
 
 
 def fit_trigrams(texts: DataFrame) -> dict[str, float]:
-    """Log P(third character | first two) in the words of a bounded sample of texts (one column)."""
+    """Log P(third character | first two) in the words of all texts (one column); null texts are left out."""
+    texts = texts.dropna()
     rows = texts.mapInArrow(_trigram_counts, "gram string, n long").groupBy("gram").agg(F.sum("n")).collect()
     context: Counter = Counter()
     for gram, n in rows:
@@ -151,7 +160,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                  label_col: str = "toxic", rows_per_label: int = 4000, n_features: int = 200) -> ToxicityModel | None:
     """Learn from about ``rows_per_label`` texts of label 0 and of label 1; None if either is missing.
 
-    Null texts and labels are left out. Only the bounded sample of labels is sent to where the texts are.
+    Null texts and labels are left out. Only the bounded sample of labels is sent to where the texts are. The
+    character model needs no labels and is counted on all of ``docs``.
     """
     spark = docs.sparkSession
     work_root(spark)
@@ -159,7 +169,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     sample = bounded_sample(marks.filter(F.col("label").isin(0, 1)), "id", "label", rows_per_label)
     chosen = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null")
               .join(F.broadcast(sample), "id").repartition(SAMPLE_TASKS).checkpoint())
-    trigrams = fit_trigrams(chosen.select("text"))
+    trigrams = fit_trigrams(docs.select(text_col))
     shared = spark.sparkContext.broadcast(trigrams)
 
     def having(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

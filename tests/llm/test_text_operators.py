@@ -115,3 +115,11 @@ def test_disguised_words_are_restored(spark):
     trigrams = toxicity.fit_trigrams(spark.createDataFrame([("idiot moron loser pathetic stupid " * 5,)], "text string"))
     for noisy, plain in {"m0r0n": "moron", "i d i o t": "idiot", "loooooser": "loser", "$tupid": "stupid"}.items():
         assert toxicity.plain_text(noisy, trigrams) == plain
+
+
+def test_character_model_knows_texts_without_labels(spark):
+    # made up for the test
+    rows = [(i, "you idiot" if i % 2 else "good day") for i in range(20)]
+    docs = spark.createDataFrame([*rows, (20, "zebra"), (21, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int")
+    assert "zeb" in toxicity.fit_toxicity(docs, labels).trigrams
