@@ -31,12 +31,12 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e"}
 SIGNS = re.escape("".join(LOOKALIKES))
 SEPARATORS = " .-_*"
-DISGUISED = re.compile(
-    rf"[^\W\d_]+[{SIGNS}]{{1,3}}[^\W\d_](?:[^\W\d_]|[{SIGNS}](?=[^\W\d_]))*"  # signs inside a word
-    rf"|(?<![\w@$])[{SIGNS}][^\W\d_](?:[^\W\d_]|[{SIGNS}]{{1,3}}(?=[^\W\d_]))+"  # and for its first letter
-    r"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")                                       # a letter three times or more
-HINT = re.compile(rf"[{SIGNS}]|([^\W\d_])\1\1")  # in every match of DISGUISED, and found faster
-SET_APART = re.compile(r"(?<![^\W_])[^\W\d_](?:[ .\-_*][^\W\d_]){3,}(?![^\W_])")
+MARKS = "!(|+@"  # signs that often stand next to a word as themselves
+UNIT = rf"(?:[^\W\d_]|[{SIGNS}])"
+PASSAGE = re.compile(UNIT + "+")
+HINT = re.compile(rf"[{SIGNS}]|([^\W\d_])\1")  # a passage with this may be disguised
+SET_APART = re.compile(rf"(?<![^\W_]){UNIT}(?:[ .\-_*]{UNIT}){{3,}}(?![^\W_])")
+LETTER = re.compile(r"[^\W\d_]")
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST = 64
 SAMPLE_TASKS = 16  # the labelled sample has a bounded size, whatever the number of files it comes from
@@ -53,24 +53,47 @@ class ToxicityModel(NamedTuple):
 
 
 def restore(noisy: str, trigrams: dict[str, float]) -> str:
-    """The likeliest plain reading of a disguised passage."""
+    """The likeliest reading of a passage, which may be the passage itself.
+
+    Words have double letters of their own, so the first one to be taken for noise costs much. Who doubles one
+    letter doubles others, so the next ones cost little.
+    """
     rare = log(1e-5)
-    paths = {"  ": (0.0, "")}  # by the last two characters read: score and reading
+    paths = {("  ", False): (0.0, "")}  # by the last two characters read, and whether a double was noise: score and reading
     for i, c in enumerate(noisy):
-        options = [(x, -1.0) for x in LOOKALIKES.get(c, "")] + ([(c, 0.0)] if c.isalpha() else [])
+        again = i > 0 and noisy[i - 1] == c
+        run = c * 3 in noisy[max(0, i - 2):i + 3]
+        options = [(x, -1.0) for x in LOOKALIKES.get(c, "")]
+        if c in LOOKALIKES:
+            options.append((c, -1.0 if run or c in MARKS else -4.0))
+        elif c.isalpha():
+            options.append((c, 0.0))
         if c in SEPARATORS:
             options += [("", -0.5), (" ", 0.0)]
-        elif i and noisy[i - 1] == c:
+        elif again and run:
             options.append(("", -0.5))
-        new: dict[str, tuple[float, str]] = {}
-        for last, (score, read) in paths.items():
+        new: dict[tuple[str, bool], tuple[float, str]] = {}
+
+        def reach(last: str, doubled: bool, total: float, read: str) -> None:
+            if (last, doubled) not in new or total > new[last, doubled][0]:
+                new[last, doubled] = (total, read)
+
+        for (last, doubled), (score, read) in paths.items():
+            if again and not run and c.isalpha():
+                reach(last, True, score - (1.0 if doubled else 6.0), read)
             for x, cost in options or [("", -2.0)]:
-                total = score + cost + (trigrams.get(last + x, rare) if x else 0.0)
-                key = (last + x)[-2:]
-                if key not in new or total > new[key][0]:
-                    new[key] = (total, read + x)
+                if not x:
+                    reach(last, doubled, score + cost, read)
+                elif x not in LOOKALIKES:
+                    reach((last + x)[-2:], doubled, score + cost + trigrams.get(last + x, rare), read + x)
+                elif not again or last == "  ":  # equal signs are read alike; one that stands for itself ends the word
+                    reach("  ", doubled, score + cost + _end(last, trigrams, rare), read + x)
         paths = new
-    return max((score + trigrams.get(last + " ", rare), read) for last, (score, read) in paths.items())[1]
+    return max((score + _end(last, trigrams, rare), read) for (last, _), (score, read) in paths.items())[1]
+
+
+def _end(last: str, trigrams: dict[str, float], rare: float) -> float:
+    return 0.0 if last[1] == " " else trigrams.get(last + " ", rare)
 
 
 def plain_text(text: str, trigrams: dict[str, float]) -> str:
@@ -79,7 +102,7 @@ def plain_text(text: str, trigrams: dict[str, float]) -> str:
 
 
 def _undisguised(text: str, trigrams: dict[str, float]) -> str:
-    return DISGUISED.sub(lambda m: _restored(m[0], trigrams), text) if HINT.search(text) else text
+    return PASSAGE.sub(lambda m: _restored(m[0], trigrams) if HINT.search(m[0]) else m[0], text) if HINT.search(text) else text
 
 
 def _joined(text: str, trigrams: dict[str, float]) -> str:
@@ -87,6 +110,8 @@ def _joined(text: str, trigrams: dict[str, float]) -> str:
 
 
 def _restored(noisy: str, trigrams: dict[str, float]) -> str:
+    if not LETTER.search(noisy):
+        return noisy
     return "".join(restore(noisy[i:i + LONGEST], trigrams) for i in range(0, len(noisy), LONGEST))
 
 

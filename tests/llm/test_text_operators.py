@@ -123,3 +123,14 @@ def test_character_model_knows_texts_without_labels(spark):
     docs = spark.createDataFrame([*rows, (20, "zebra"), (21, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int")
     assert "zeb" in toxicity.fit_toxicity(docs, labels).trigrams
+
+
+def test_restored_and_plain_readings_compete(spark):
+    # made up for the test: mild insults in disguise, and words that only look disguised
+    words = "idiot moron kill ass hello good book see all you free user class " * 5
+    trigrams = toxicity.fit_trigrams(spark.createDataFrame([(words,)], "text string"))
+    for noisy, plain in {"i d 1 0 t": "idiot", "m 0 r 0 n": "moron", "ki11": "kill", "a$$": "ass", "iiddiioott": "idiot",
+                         "idiott": "idiot"}.items():
+        assert toxicity.plain_text(noisy, trigrams) == plain
+    for text in ("hello! good book", "(see all", "user1", "100", "1 0 4 5 7", "class"):
+        assert toxicity.plain_text(text, trigrams) == text
