@@ -182,7 +182,7 @@ def fit_trigrams(texts: DataFrame) -> dict[str, float]:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 label_col: str = "toxic", rows_per_label: int = 4000, n_features: int = 200) -> ToxicityModel | None:
+                 label_col: str = "toxic", rows_per_label: int = 10_000, n_features: int = 400) -> ToxicityModel | None:
     """Learn from about ``rows_per_label`` texts of label 0 and of label 1; None if either is missing.
 
     Null texts and labels are left out. Only the bounded sample of labels is sent to where the texts are. The
@@ -227,7 +227,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         return pa.array(list(out.reshape(len(texts), -1)), pa.list_(pa.float64()))
 
     vectors = chosen.select("label", array_to_vector(levels("text")).alias("features")).checkpoint().coalesce(2)
-    model = LogisticRegression(labelCol="label", regParam=0.002, elasticNetParam=0.5, maxIter=40,
+    model = LogisticRegression(labelCol="label", regParam=0.002, elasticNetParam=0.5, maxIter=60,
                                standardization=False).fit(vectors)
     return ToxicityModel(trigrams, features, model.coefficients.toArray().reshape(len(features), len(LEVELS)), model.intercept)
 
