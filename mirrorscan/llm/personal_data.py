@@ -36,8 +36,9 @@ LOOSE = {
     "card": r"(?<![0-9])(?<![0-9][\x20.-])[0-9](?:[\x20.-]?[0-9]){14,18}+(?![0-9])",
     "phone": r"(?<![0-9+])(?<![0-9][\x20().-])(?:\+|00|\()[0-9](?:[\x20().-]{0,2}[0-9]){7,14}+(?![0-9])",
 }
-# Texts without these have nothing for the patterns to find.
-NEEDED = {"email": r"@|[\[({][aA][tT][\])}]"} | dict.fromkeys(("ip", "card", "phone"), r"[0-9][\x20().,0-9-]{5}[0-9]")
+# Texts without these have nothing for the patterns to find: every match of either pattern passes.
+NEEDED = {"email": r"@|[\[({][aA][tT][\])}]", "ip": r"[0-9]\x20?[.,]\x20?[0-9]++\x20?[.,]\x20?[0-9]"} | dict.fromkeys(
+    ("card", "phone"), r"[0-9][\x20().,0-9-]{5,}[0-9]")
 CONTEXT = 24
 SPAN = "array<struct<kind:int,start:int,stop:int>>"
 FEATURES = ["kind", "length", "digits", "letters", "dots", "dashes", "blanks", "brackets", "plus", "ats",

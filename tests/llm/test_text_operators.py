@@ -134,3 +134,11 @@ def test_restored_and_plain_readings_compete(spark):
         assert toxicity.plain_text(noisy, trigrams) == plain
     for text in ("hello! good book", "(see all", "user1", "100", "1 0 4 5 7", "class"):
         assert toxicity.plain_text(text, trigrams) == text
+
+
+def test_short_addresses_and_wide_phone_numbers_are_found(spark):
+    # made up for the test
+    texts = ["host 1.23.4.5 only", "2.0.10.1", "call +123456      78"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.stop] for s in r.base] for r in personal_data.personal_data(rows).collect()}
+    assert found == {0: ["1.23.4.5"], 1: ["2.0.10.1"], 2: ["+123456      78"]}
