@@ -39,6 +39,9 @@ LOOSE = {
 # Texts without these have nothing for the patterns to find: every match of either pattern passes.
 NEEDED = {"email": r"@|[\[({][aA][tT][\])}]", "ip": r"[0-9]\x20?[.,]\x20?[0-9]++\x20?[.,]\x20?[0-9]"} | dict.fromkeys(
     ("card", "phone"), r"[0-9][\x20().,0-9-]{5,}[0-9]")
+# What stands for "@", "." and "+" in spans that are written otherwise than the strict patterns ask.
+SPELLED = {r"(?i)\x20?[\[({]at[\])}]\x20?": "@", r"(?i)\x20?[\[({]dot[\])}]\x20?": ".", r"\x20?([@.])\x20?": "$1", "^00": "+"}
+DISGUISED = r"(?i)[\[({](?:at|dot)[\])}]"
 CONTEXT = 24
 SPAN = "array<struct<kind:int,start:int,stop:int>>"
 FEATURES = ["kind", "length", "digits", "letters", "dots", "dashes", "blanks", "brackets", "plus", "ats",
@@ -96,10 +99,16 @@ def proposals(text: Column) -> Column:
 
 
 def _featured(rows: DataFrame) -> DataFrame:
+    """Adds ``FEATURES``; those of the match are taken from its usual spelling, so a disguised span looks like a plain one."""
+    usual = F.col("match")
+    for pattern, sign in SPELLED.items():
+        usual = F.regexp_replace(usual, pattern, sign)
+    rows = rows.withColumn("usual", usual)
+
     def count(pattern: str) -> Column:
-        return F.regexp_count("match", F.lit(pattern)).cast("double")
+        return F.regexp_count("usual", F.lit(pattern)).cast("double")
     return rows.withColumns({
-        "length": F.length("match").cast("double"), "digits": count("[0-9]"), "letters": count("[A-Za-z]"),
+        "length": F.length("usual").cast("double"), "digits": count("[0-9]"), "letters": count("[A-Za-z]"),
         "dots": count(r"\."), "dashes": count("-"), "blanks": count(r"\x20"), "brackets": count(r"[()\[\]{}]"),
         "plus": count(r"\+"), "ats": count("@"),
         "ends_word": F.col("after").rlike(r"^(?:$|[\s.,;!?])").cast("double"),
@@ -111,9 +120,11 @@ def _featured(rows: DataFrame) -> DataFrame:
 def fit_judge(rows: DataFrame, per_label: int = 4000, precision: float = 0.98) -> tuple[PipelineModel, float] | None:
     """Boosted trees for ``rows`` of proposals with ``confirmed``, and the threshold that gives the precision.
 
-    About ``per_label`` proposals of each kind and label are learned from. None if they hold one label only, or
+    About ``per_label`` proposals of each kind and label are learned from. Addresses written with "at" or "dot" in
+    brackets are no evidence: that no strict pattern confirms them says nothing about them. None if they hold one label only, or
     if no threshold reaches the precision on the fifth of them that is held back.
     """
+    rows = rows.filter(F.col("confirmed") | ~F.col("match").rlike(DISGUISED))
     rows = rows.withColumn("label", F.col("confirmed").cast("int")).withColumn("group", F.col("kind") * 2 + F.col("label"))
     sample = _featured(bounded_sample(rows.withColumn("id", F.xxhash64("key", "kind", "start")), "id", "group", per_label))
     sample = sample.withColumn("held", F.pmod(F.xxhash64(F.lit("held"), F.col("id")), F.lit(5)) == 0).select(

@@ -142,3 +142,14 @@ def test_short_addresses_and_wide_phone_numbers_are_found(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: [texts[r.doc_id][s.start:s.stop] for s in r.base] for r in personal_data.personal_data(rows).collect()}
     assert found == {0: ["1.23.4.5"], 1: ["2.0.10.1"], 2: ["+123456      78"]}
+
+
+def test_disguised_addresses_are_redacted(spark):
+    # made up for the test: no such people, hosts or numbers
+    texts = [f"write to name{i}@host{i % 7}.com today" for i in range(300)]
+    texts += [f"write to name{i} [at] host{i % 7} [dot] com today" for i in range(60)]
+    texts += [f"sizes {i}, 20, 30, 4 in stock" for i in range(100)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.redact(rows).collect()}
+    assert {clean[i] for i in range(360)} == {"write to [EMAIL] today"}
+    assert all(clean[i] == texts[i] for i in range(360, 460))
