@@ -120,21 +120,23 @@ def _featured(rows: DataFrame) -> DataFrame:
 def fit_judge(rows: DataFrame, per_label: int = 4000, precision: float = 0.98) -> tuple[PipelineModel, float] | None:
     """Boosted trees for ``rows`` of proposals with ``confirmed``, and the threshold that gives the precision.
 
-    About ``per_label`` proposals of each kind and label are learned from. Addresses written with "at" or "dot" in
-    brackets are no evidence: that no strict pattern confirms them says nothing about them. None if they hold one label only, or
-    if no threshold reaches the precision on the fifth of them that is held back.
+    About ``per_label`` proposals of each kind and label are learned from, weighted to stand for all. Addresses
+    written with "at" or "dot" in brackets are no evidence: that no strict pattern confirms them says nothing about
+    them. None if the sample holds one label only, or if no threshold reaches the precision on the fifth of all
+    proposals that is held back.
     """
     rows = rows.filter(F.col("confirmed") | ~F.col("match").rlike(DISGUISED))
-    rows = rows.withColumn("label", F.col("confirmed").cast("int")).withColumn("group", F.col("kind") * 2 + F.col("label"))
-    sample = _featured(bounded_sample(rows.withColumn("id", F.xxhash64("key", "kind", "start")), "id", "group", per_label))
-    sample = sample.withColumn("held", F.pmod(F.xxhash64(F.lit("held"), F.col("id")), F.lit(5)) == 0).select(
-        "label", "held", *FEATURES).checkpoint()
-    if sample.filter("not held").select("label").distinct().count() < 2:
+    rows = rows.withColumns({"label": F.col("confirmed").cast("int"), "id": F.xxhash64("key", "kind", "start")}).withColumn(
+        "group", F.col("kind") * 2 + F.col("label"))
+    held = F.pmod(F.xxhash64(F.lit("held"), F.col("id")), F.lit(5)) == 0
+    sample = _featured(bounded_sample(rows.filter(~held), "id", "group", per_label, "weight")).select(
+        "label", "weight", *FEATURES).checkpoint()
+    if sample.select("label").distinct().count() < 2:
         return None
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    trees = GBTClassifier(labelCol="label", maxIter=10, maxDepth=3, seed=1).fit(assembler.transform(sample.filter("not held")))
+    trees = GBTClassifier(labelCol="label", weightCol="weight", maxIter=10, maxDepth=3, seed=1).fit(assembler.transform(sample))
     judge = PipelineModel([assembler, trees])
-    steps = (judge.transform(sample.filter("held"))
+    steps = (judge.transform(_featured(rows.filter(held)))
              .groupBy(F.floor(vector_to_array("probability")[1] * 50).alias("step"))
              .agg(F.sum("label").alias("good"), F.count(F.lit(1)).alias("n")).orderBy(F.desc("step")).collect())
     good = n = 0

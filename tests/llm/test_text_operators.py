@@ -153,3 +153,11 @@ def test_disguised_addresses_are_redacted(spark):
     clean = {r.doc_id: r.text for r in personal_data.redact(rows).collect()}
     assert {clean[i] for i in range(360)} == {"write to [EMAIL] today"}
     assert all(clean[i] == texts[i] for i in range(360, 460))
+
+
+def test_threshold_follows_all_proposals_and_not_the_evened_sample(spark):
+    # made up for the test; one proposal in 300 isn't confirmed, though it looks like the others
+    rows = spark.range(6000).select(
+        F.col("id").alias("key"), F.lit(0).alias("kind"), F.lit(0).alias("start"), F.lit("a@b.org").alias("match"),
+        F.lit("").alias("before"), F.lit("").alias("after"), (F.col("id") % 300 != 0).alias("confirmed"))
+    assert personal_data.fit_judge(rows, per_label=40) is not None
