@@ -30,14 +30,23 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat the documents of smaller sources, twice at most, to bring sources closer to equal weights."""
-    order = mixing.mix_sources(docs, max_repeats=2.0).select("doc_id")
-    return docs.join(order, "doc_id").select(docs.columns)
+    """Repeat the documents of smaller sources, twice at most, to bring sources closer to equal weights.
+
+    Rows are written in training order. Its steps are as short as a packed sequence, so sources are mixed
+    throughout, and copies of a document are far apart.
+    """
+    order = mixing.mix_sources(docs, max_repeats=2.0, step_tokens=1024).select(
+        "doc_id", F.col("epoch").alias("_epoch"), F.col("step").alias("_step"))
+    return docs.join(order, "doc_id").orderBy("_step", F.xxhash64("doc_id", "_epoch")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of all documents, packed into sequences of up to 1,024."""
-    return packing.pack_documents(docs, packing.read_tokenizer())
+    """The token ids of all documents, packed into sequences of up to 1,024 in the order of the files' names and rows.
+
+    Spark reads the largest files first, so the order is restored before packing.
+    """
+    ordered = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return packing.pack_documents(ordered.orderBy("_file", "_row"), packing.read_tokenizer())
 
 
 STAGES = [
