@@ -19,9 +19,12 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    Rows without an id are passed on unchanged.
+    """
     kept = jaccard.similar_texts(docs).filter("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").select(docs.columns).dropDuplicates(["doc_id"])
+    return docs.join(kept, "doc_id").select(docs.columns).dropDuplicates(["doc_id"]).union(docs.filter("doc_id is null"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,11 +36,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat the documents of smaller sources, twice at most, to bring sources closer to equal weights.
 
     Rows are written in training order. Its steps are as short as a packed sequence, so sources are mixed
-    throughout, and copies of a document are far apart.
+    throughout, and copies of a document are far apart. Rows without an id are passed on
+    unchanged, before the others.
     """
-    order = mixing.mix_sources(docs, max_repeats=2.0, step_tokens=1024).select(
+    order = mixing.mix_sources(docs.filter("doc_id is not null"), max_repeats=2.0, step_tokens=1024).select(
         "doc_id", F.col("epoch").alias("_epoch"), F.col("step").alias("_step"))
-    return docs.join(order, "doc_id").orderBy("_step", F.xxhash64("doc_id", "_epoch")).select(docs.columns)
+    unnamed = docs.filter("doc_id is null").withColumns({"_epoch": F.lit(0), "_step": F.lit(-1).cast("long")})
+    placed = docs.join(order, "doc_id").select(*docs.columns, "_epoch", "_step").union(unnamed)
+    return placed.orderBy("_step", F.xxhash64("doc_id", "_epoch", "text")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

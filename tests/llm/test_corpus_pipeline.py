@@ -21,3 +21,10 @@ def test_packing_follows_the_training_order(spark):
     twice = [s for s in used.values() if len(s) == 2]
     assert twice and all(a != b for a, b in twice)
     assert len(packed) == len(epochs)
+
+
+def test_rows_without_an_id_are_passed_on(spark):
+    rows = spark.createDataFrame([(1, "a", "one text"), (None, "a", "another"), (None, "a", "another")],
+                                 "doc_id long, source string, text string")
+    for stage in (corpus_pipeline.keep_one_of_similar, corpus_pipeline.mix_sources):
+        assert sorted(r.text for r in stage(spark, rows, "").collect()) == ["another", "another", "one text"]
