@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mirrorscan.llm import jaccard, language, mixing, nearest, packing, personal_data, quality, repeats, sharding, toxicity
+from mirrorscan.llm import chat, codebooks, jaccard, language, mixing, nearest, negatives, packing, personal_data, quality, repeats
+from mirrorscan.llm import sharding, toxicity
 from mirrorscan.llm.sampling import held_out
 
 
@@ -90,3 +94,47 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = [counted(k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sound embedding as eight codebook entries, with the squared error of each row and of each label."""
+    rows = _table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
+    books = codebooks.fit_codebooks(rows, "vec_id", "embedding")
+    coded = codebooks.encode_vectors(rows, "embedding", books).drop("embedding").checkpoint()
+    totals = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest() if books else None).alias("codebooks_sha256"))
+
+
+def _read_back(texts: pa.Array, losses: pa.Array) -> pa.Array:
+    rows = []
+    for text, loss in zip(texts, losses, strict=True):
+        told = text.as_py()
+        turns = chat.read_turns(told)
+        learned = "".join(chat.unescape(told[s["start"]:s["start"] + s["length"]]) for s in loss.as_py())
+        whole = "".join(f"{role}\n{said}\n" for role, said in turns)
+        rows.append((len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest()))
+    columns = list(zip(*rows, strict=True)) or [[]] * 4
+    return pa.StructArray.from_arrays(
+        [pa.array(c, kind) for c, kind in zip(columns, [pa.int64(), pa.string()] * 2, strict=True)],
+        names=["n_turns", "turns_sha256", "loss_chars", "loss_sha256"])
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Every conversation of (conv_id, turn, role, text) as training text, described by what is read back from it.
+
+    Turns answer each other in order; those without a number come last, and equal numbers go by role and text.
+    """
+    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
+    messages = conversations.select("conv_id", "role", "text", F.row_number().over(order).alias("message"))
+    told = chat.format_conversations(messages.withColumn("answers", F.col("message") - 1), "conv_id", "message", "answers")
+    read = F.arrow_udf(_read_back, "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string")
+    return (told.select("conv_id", read("text", "loss").alias("read"), F.length("text").cast("long").alias("formatted_chars"))
+            .select("conv_id", "read.*", "formatted_chars"))
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth of the vectors (vec_id, embedding, label), scored in steps of 1/256."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    sound = vectors.filter(codebooks.is_sound("embedding")).select("vec_id", "label", steps.alias("steps"))
+    return negatives.hard_negatives(sound, F.col("vec_id") % 50 == 0, "vec_id", "steps", "label")
