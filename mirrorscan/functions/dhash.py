@@ -23,6 +23,18 @@ from functools import lru_cache
 import numpy as np
 
 
+# How a copy may have been flipped or turned (clockwise), as functions of the (H, W) gray grid.
+ORIENTATIONS = {
+    "mirror": np.fliplr,
+    "turn90": lambda g: np.rot90(g, 3),
+    "turn180": lambda g: np.rot90(g, 2),
+    "turn270": np.rot90,
+    "mirror90": lambda g: np.rot90(np.fliplr(g), 3),
+    "mirror180": lambda g: np.rot90(np.fliplr(g), 2),
+    "mirror270": lambda g: np.rot90(np.fliplr(g)),
+}
+
+
 def to_gray(pixels: np.ndarray) -> np.ndarray:
     """(H, W, C) uint8 -> (H, W) uint8 luma."""
     if pixels.shape[2] == 1:

@@ -20,6 +20,7 @@ Outputs:
 ``pixel_sha``       SHA-256 of (width, height, channels, pixels) of valid images
 ``fp8``/``words8``  size-8 fingerprint as hex and as one signed 64-bit word
 ``fp32``/``words32`` size-32 fingerprint as hex and as sixteen 64-bit words
+``turned32``        size-32 fingerprints, as hex and words, of the picture in each of ``dhash.ORIENTATIONS``
 """
 
 from __future__ import annotations
@@ -50,6 +51,7 @@ OUTPUT_TYPES = {
     "words8": T.ArrayType(T.LongType()),
     "fp32": T.StringType(),
     "words32": T.ArrayType(T.LongType()),
+    "turned32": T.ArrayType(T.StructType([T.StructField("fp", T.StringType()), T.StructField("words", T.ArrayType(T.LongType()))])),
 }
 
 _ARROW_TYPES = {
@@ -69,6 +71,7 @@ _ARROW_TYPES = {
     "words8": pa.list_(pa.int64()),
     "fp32": pa.string(),
     "words32": pa.list_(pa.int64()),
+    "turned32": pa.list_(pa.struct([("fp", pa.string()), ("words", pa.list_(pa.int64()))])),
 }
 
 SMALL_FEATURES = (
@@ -77,8 +80,8 @@ SMALL_FEATURES = (
 )
 
 
-def _row_outputs(content, outputs):
-    decoded = png.decode_png(content)
+def _row_outputs(content, outputs, decode):
+    decoded = decode(content)
     values = dict.fromkeys(outputs)
     if "reason" in values:
         values["reason"] = decoded.reason
@@ -100,7 +103,7 @@ def _row_outputs(content, outputs):
         head = struct.pack(">III", decoded.width, decoded.height, decoded.channels)
         values["pixel_sha"] = hashlib.sha256(head + pixels.tobytes()).digest()
     gray = None
-    if any(k in values for k in ("gray", "resized8", "grid32", "fp8", "words8", "fp32", "words32")):
+    if any(k in values for k in ("gray", "resized8", "grid32", "fp8", "words8", "fp32", "words32", "turned32")):
         gray = dhash.to_gray(pixels)
     if "gray" in values:
         values["gray"] = gray.tobytes()
@@ -116,16 +119,19 @@ def _row_outputs(content, outputs):
         text, words = dhash.fingerprint(gray, 32)
         values["fp32"] = text if "fp32" in values else None
         values["words32"] = words if "words32" in values else None
+    if "turned32" in values:
+        turned = (dhash.fingerprint(turn(gray), 32) for turn in dhash.ORIENTATIONS.values())
+        values["turned32"] = [{"fp": text, "words": words} for text, words in turned]
     return values
 
 
-def _kernel(content_col: str, keep: list[str], outputs: tuple[str, ...]):
+def _kernel(content_col: str, keep: list[str], outputs: tuple[str, ...], decode, load):
     def run(batches):
         for batch in batches:
-            contents = batch.column(content_col).to_pylist()
             cols = {k: [] for k in outputs}
-            for content in contents:
-                row = _row_outputs(content, outputs)
+            for content in batch.column(content_col):
+                content = content.as_py() if load is None else load(content.as_py())
+                row = _row_outputs(content, outputs, decode)
                 for k in outputs:
                     cols[k].append(row[k])
             arrays = [batch.column(k) for k in keep]
@@ -134,8 +140,13 @@ def _kernel(content_col: str, keep: list[str], outputs: tuple[str, ...]):
     return run
 
 
-def image_features(df: DataFrame, outputs=SMALL_FEATURES, content_col: str = "content") -> DataFrame:
-    """Replace ``content_col`` by the requested decoded outputs, keeping other columns."""
+def image_features(df: DataFrame, outputs=SMALL_FEATURES, content_col: str = "content", decode=png.decode_png,
+                   load=None) -> DataFrame:
+    """Replace ``content_col`` by the requested decoded outputs, keeping other columns.
+
+    ``decode`` turns bytes into a ``png.Decoded``. If ``content_col`` holds no bytes but names them, such as a path,
+    ``load`` gets the bytes for each value, inside the task.
+    """
     outputs = tuple(outputs)
     unknown = set(outputs) - set(OUTPUT_TYPES)
     if unknown:
@@ -143,4 +154,4 @@ def image_features(df: DataFrame, outputs=SMALL_FEATURES, content_col: str = "co
     keep = [f.name for f in df.schema.fields if f.name != content_col]
     fields = [f for f in df.schema.fields if f.name != content_col]
     fields += [T.StructField(k, OUTPUT_TYPES[k]) for k in outputs]
-    return df.mapInArrow(_kernel(content_col, keep, outputs), T.StructType(fields))
+    return df.mapInArrow(_kernel(content_col, keep, outputs, decode, load), T.StructType(fields))

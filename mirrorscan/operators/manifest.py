@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +33,10 @@ def read_listing_files(spark: SparkSession, base: str) -> DataFrame:
     ``list_name`` is the file's path relative to ``base``; its first segment is
     the storage bucket, as in ``<bucket>/lists/urls_000.txt``.
     """
-    prefix = base.rstrip("/") + "/"
-    text = spark.read.option("recursiveFileLookup", "true").text(base)
-    path = F.col("_metadata.file_path")
-    rel = F.when(F.instr(path, prefix) > 0,
-                 F.substring_index(path, prefix, -1)).otherwise(path)
-    return text.select(rel.alias("list_name"), F.col("value").alias("line_text"))
+    inside = F.split_part(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))),
+                          F.lit(urlsplit(base).path.rstrip("/") + "/"), F.lit(2))
+    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(base)
+    return text.select(inside.alias("list_name"), F.col("value").alias("line_text"))
 
 
 def key_extension(key: Column, separators: str = "/") -> Column:

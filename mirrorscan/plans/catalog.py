@@ -38,3 +38,10 @@ def image_catalog(spark: SparkSession, root: str) -> DataFrame:
 def upload_catalog(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct upload_id with its decoded features (no bytes)."""
     return _catalog(spark, root, "uploads", UPLOAD_COLUMNS, "upload_id")
+
+
+def upload_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Both upload feeds as one catalog; if both have an upload, the row of ``uploads`` counts."""
+    web = upload_catalog(spark, root)
+    mobile = _catalog(spark, root, "mobile_uploads", UPLOAD_COLUMNS, "upload_id")
+    return web.unionByName(mobile.join(web.select("upload_id"), "upload_id", "left_anti"))

@@ -17,6 +17,7 @@ from mirrorscan.operators import index as ix
 from mirrorscan.plans.catalog import image_catalog
 from mirrorscan.plans.index import hash_index_path, load_index, read_manifest
 from mirrorscan.sources import store
+from mirrorscan.sources.objects import ObjectFolder
 from mirrorscan.sources.tables import read_table
 
 APPEND_CUTOFF = datetime(2026, 7, 1, tzinfo=timezone.utc)  # registrations before it form the starting index
@@ -90,8 +91,11 @@ def remove_taken_down(index: DataFrame, requests: DataFrame) -> DataFrame:
     return ix.with_same_count(kept)
 
 
-def apply_takedowns(spark: SparkSession, root: str) -> DataFrame:
-    """Remove images whose owner asked, as a new index version; outcomes go to the audit table."""
+def apply_takedowns(spark: SparkSession, root: str, files: ObjectFolder | None = None) -> DataFrame:
+    """Remove images whose owner asked, as a new index version; outcomes go to the audit table.
+
+    The removed images are listed in a table of their own; if ``files`` holds their pictures, those are deleted.
+    """
     index, params = load_index(spark, root)
     requests = _distinct_requests(spark, root)
     after = remove_taken_down(index, requests)
@@ -102,6 +106,8 @@ def apply_takedowns(spark: SparkSession, root: str) -> DataFrame:
     store.write_version(removed.select("image_id", "bucket", "object_key"),
                         _index_family(spark, root).replace("hash_index", "object_deletions"),
                         {"index": path}, tag="takedowns")
+    if files:
+        files.delete(removed)
     return store.read_version(spark, path).select("image_id", "owner_id", "fp", "n_same")
 
 
@@ -177,3 +183,25 @@ def append_to_index(spark: SparkSession, root: str) -> DataFrame:
     path = store.write_version(merged, family, {"hash_size": 32, "radius": 10, "parent": base_path},
                                tag="append")
     return store.read_version(spark, path).select("image_id", "fp", "n_same")
+
+
+# --- stored files -----------------------------------------------------------
+
+def removed_images(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of stored images that their owner took down, or whose owner's account an administrator removed."""
+    taken_down = takedown_outcomes(spark, root).filter("outcome = 'removed'").select("image_id")
+    accounts = account_removal_outcomes(spark, root).filter("outcome = 'removed'").select(F.col("account_id").alias("owner_id"))
+    return stored_owners(spark, root).join(accounts, "owner_id", "left_semi").select("image_id").union(taken_down).distinct()
+
+
+def purge_removed_files(spark: SparkSession, root: str, files: ObjectFolder) -> DataFrame:
+    """Delete the picture files of removed images; one row per file that was there, saying whether it is gone.
+
+    A file belongs to one image, so equal pictures of other images stay. After a stop half-way, another run deletes the
+    rest.
+    """
+    before = files.files()
+    files.delete(before.join(removed_images(spark, root), "image_id", "left_semi"))
+    left = files.files().select("image_id", F.lit(False).alias("deleted"))
+    return (before.join(left, "image_id", "left").join(stored_owners(spark, root), "image_id", "left")
+            .select("image_id", "owner_id", F.col("size").alias("byte_length"), F.coalesce("deleted", F.lit(True)).alias("deleted")))

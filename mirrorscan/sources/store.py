@@ -58,6 +58,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system's scheme, as tasks on any machine understand it."""
+    fs, p = _hadoop(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def input_signature(spark: SparkSession, paths: list[str]) -> list:
     """Length and modification time of every file under the given paths."""
     out = []

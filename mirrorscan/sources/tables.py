@@ -76,6 +76,28 @@ COPY_REVIEWS = T.StructType([
     T.StructField("note", T.StringType()),
 ])
 
+UPLOAD_VECTORS = T.StructType([
+    T.StructField("upload_id", T.LongType()),
+    T.StructField("model_version", T.StringType()),
+    T.StructField("embedding", T.ArrayType(T.FloatType())),
+    T.StructField("computed_at", T.TimestampType()),
+])
+
+IMAGE_REVISIONS = T.StructType([
+    T.StructField("revision_id", T.LongType()),
+    T.StructField("image_id", T.LongType()),
+    T.StructField("replaced_at", T.TimestampType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+PHOTOS = T.StructType([
+    T.StructField("photo_id", T.LongType()),
+    T.StructField("object_key", T.StringType()),
+    T.StructField("account_id", T.LongType()),
+    T.StructField("delivered_at", T.TimestampType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 SCHEMAS = {
     "images": IMAGES,
     "manifest_lines": MANIFEST_LINES,
@@ -85,6 +107,10 @@ SCHEMAS = {
     "account_removals": ACCOUNT_REMOVALS,
     "image_vectors": IMAGE_VECTORS,
     "copy_reviews": COPY_REVIEWS,
+    "upload_vectors": UPLOAD_VECTORS,
+    "image_revisions": IMAGE_REVISIONS,
+    "photos": PHOTOS,
+    "mobile_uploads": UPLOADS,
 }
 
 
