@@ -5,10 +5,11 @@ runs inside Arrow-batched tasks (see ``mirrorscan.operators.decode``). It checks
 the file the way the PNG standard defines it: the 8-byte signature, a CRC for
 every chunk, an IHDR header first, consecutive IDAT chunks whose zlib stream
 ends cleanly and holds exactly the expected number of bytes, and an IEND chunk.
-Rows are unfiltered with all five PNG filter types.
+Rows are unfiltered with all five PNG filter types, whole or in the seven passes
+of an interlaced file.
 
-Supported pixel formats: 8-bit gray, RGB and RGBA, not interlaced. Anything
-else is reported as ``corrupt`` rather than guessed at.
+Samples come out with 8 bits, whatever their depth in the file. Palette colours become
+RGB, or RGBA if the palette has transparency; gray with alpha becomes RGBA.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ import numpy as np
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
-# PNG colour type -> samples per pixel, for the 8-bit formats we decode.
-CHANNELS_BY_COLOUR_TYPE = {0: 1, 2: 3, 6: 4}
+# PNG colour type -> samples per pixel, and the bit depths it may have.
+FORMATS = {0: (1, (1, 2, 4, 8, 16)), 2: (3, (8, 16)), 3: (1, (1, 2, 4, 8)), 4: (2, (8, 16)), 6: (4, (8, 16))}
+# First row, first column, row step and column step of each pass of an interlaced file.
+PASSES = ((0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1))
 
 MISSING = "missing"
 EMPTY = "empty"
@@ -124,11 +127,49 @@ def decode_png(content: bytes | None) -> Decoded:
         return Decoded(CORRUPT)
 
 
+def _unfiltered(raw: np.ndarray, h: int, stride: int, bpp: int) -> np.ndarray:
+    """Rows of ``stride`` bytes from rows that begin with their filter type."""
+    rows = raw.reshape(h, 1 + stride)
+    ftypes, data = rows[:, 0], rows[:, 1:]
+    if (ftypes > 4).any():
+        raise ValueError("bad filter type")
+    unfilter = _unfilter_wavefront if (ftypes >= 3).any() else _unfilter_simple
+    return unfilter(data, ftypes, h, stride // bpp, bpp)
+
+
+def _samples(rows: np.ndarray, w: int, channels: int, depth: int) -> np.ndarray:
+    """(height, width, channels) samples as stored, without scaling."""
+    if depth == 16:
+        return rows.view(">u2").reshape(len(rows), w, channels)
+    if depth < 8:
+        bits = np.unpackbits(rows, axis=1)[:, :w * depth].reshape(len(rows), w, depth)
+        rows = (bits << np.arange(depth - 1, -1, -1, dtype=np.uint8)).sum(2, dtype=np.uint8)
+    return rows.reshape(len(rows), w, channels)
+
+
+def _colours(samples: np.ndarray, colour: int, depth: int, palette: bytes | None, alpha: bytes | None) -> np.ndarray:
+    """8-bit gray, RGB or RGBA pixels."""
+    if colour == 3:
+        if not palette or len(palette) % 3 or samples.max() >= len(palette) // 3:
+            raise ValueError("colour outside the palette")
+        colours = np.frombuffer(palette, np.uint8).reshape(-1, 3)
+        if alpha is not None:
+            opacity = np.full((len(colours), 1), 255, np.uint8)
+            opacity[:len(alpha), 0] = np.frombuffer(alpha[:len(colours)], np.uint8)
+            colours = np.hstack([colours, opacity])
+        return colours[samples[:, :, 0]]
+    if depth != 8:
+        most = (1 << depth) - 1
+        samples = ((samples.astype(np.uint32) * 255 + most // 2) // most).astype(np.uint8)
+    return samples[:, :, [0, 0, 0, 1]] if colour == 4 else samples
+
+
 def _decode_checked(content: bytes) -> Decoded:
     header = None
     idat = []
     idat_closed = False
     seen_end = False
+    extra = {}
     for ctype, payload in _chunks(content):
         if header is None:
             if ctype != b"IHDR" or len(payload) != 13:
@@ -141,6 +182,8 @@ def _decode_checked(content: bytes) -> Decoded:
             idat.append(payload)
         elif idat:
             idat_closed = True
+        elif ctype in (b"PLTE", b"tRNS"):
+            extra[ctype] = payload
         if ctype == b"IEND":
             seen_end = True
     if header is None or not seen_end or not idat:
@@ -148,23 +191,25 @@ def _decode_checked(content: bytes) -> Decoded:
     width, height, depth, colour, compression, filtering, interlace = header
     if width == 0 or height == 0 or width > 0x7FFFFFFF or height > 0x7FFFFFFF:
         raise ValueError("bad size")
-    if depth != 8 or colour not in CHANNELS_BY_COLOUR_TYPE or compression or filtering or interlace:
-        raise ValueError("unsupported format")
-    bpp = CHANNELS_BY_COLOUR_TYPE[colour]
-    expected = height * (1 + width * bpp)
+    channels, depths = FORMATS.get(colour, (0, ()))
+    if depth not in depths or compression or filtering or interlace > 1:
+        raise ValueError("unknown format")
+    bpp = max(1, channels * depth // 8)
+    passes = PASSES if interlace else ((0, 0, 1, 1),)
+    sizes = [(max(0, -(-(height - r) // dr)), max(0, -(-(width - c) // dc))) for r, c, dr, dc in passes]
+    strides = [-(-w * channels * depth // 8) for _, w in sizes]
+    expected = sum(h * (1 + stride) for (h, w), stride in zip(sizes, strides, strict=True) if w)
     if expected > 1032 * sum(map(len, idat)):  # deflate shrinks data by no more than this
         raise ValueError("header claims more pixels than the image data can hold")
     inflater = zlib.decompressobj()
     raw = inflater.decompress(b"".join(idat), expected + 1)
     if not inflater.eof or inflater.unconsumed_tail or len(raw) != expected:
         raise ValueError("image data does not decompress to the expected size")
-    rows = np.frombuffer(raw, np.uint8).reshape(height, 1 + width * bpp)
-    ftypes = rows[:, 0]
-    if (ftypes > 4).any():
-        raise ValueError("bad filter type")
-    data = rows[:, 1:]
-    if ((ftypes == 3) | (ftypes == 4)).any():
-        pixels = _unfilter_wavefront(data, ftypes, height, width, bpp)
-    else:
-        pixels = _unfilter_simple(data, ftypes, height, width, bpp)
-    return Decoded(None, width, height, bpp, pixels.reshape(height, width, bpp))
+    samples, at = np.empty((height, width, channels), np.uint16 if depth == 16 else np.uint8), 0
+    for (r, c, dr, dc), (h, w), stride in zip(passes, sizes, strides, strict=True):
+        if h and w:
+            rows = _unfiltered(np.frombuffer(raw, np.uint8, h * (1 + stride), at), h, stride, bpp)
+            samples[r::dr, c::dc] = _samples(rows, w, channels, depth)
+            at += h * (1 + stride)
+    pixels = _colours(samples, colour, depth, extra.get(b"PLTE"), extra.get(b"tRNS"))
+    return Decoded(None, width, height, pixels.shape[2], pixels)

@@ -149,7 +149,7 @@ def _nearest_parts(points: DataFrame, centroids: DataFrame, probes: int, dim: in
 BLOCK = 1024  # largest number of query or member vectors in one distance block
 
 
-def _block_kernel(k: int | None, threshold: float | None, dim: int):
+def _block_kernel(k: int | None, threshold: float | None, dim: int, one_table: bool = True):
     """Per (partition, query chunk, member chunk): exact distances of the block's best pairs."""
     import numpy as np
     import pandas as pd
@@ -165,7 +165,8 @@ def _block_kernel(k: int | None, threshold: float | None, dim: int):
         mid = m["nb_id"].to_numpy()
         # fast screen with the expanded form, then exact sums for the survivors
         approx = (qv * qv).sum(1)[:, None] + (mv * mv).sum(1)[None, :] - 2.0 * qv @ mv.T
-        approx[qid[:, None] == mid[None, :]] = np.inf
+        if one_table:  # no vector is its own neighbour
+            approx[qid[:, None] == mid[None, :]] = np.inf
         slack = 1e-9
         if threshold is not None:
             keep = approx <= threshold + slack
@@ -185,7 +186,7 @@ def _block_kernel(k: int | None, threshold: float | None, dim: int):
 
 
 def _scan(pairs: DataFrame, points: DataFrame, members: DataFrame, dim: int,
-          k: int | None = None, threshold: float | None = None) -> DataFrame:
+          k: int | None = None, threshold: float | None = None, one_table: bool = True) -> DataFrame:
     """Distances from each point to the members of the partitions listed for it.
 
     Work is cut into blocks of at most BLOCK queries by BLOCK members of one
@@ -211,7 +212,7 @@ def _scan(pairs: DataFrame, points: DataFrame, members: DataFrame, dim: int,
     q = q.select(*keys, "image_id", "embedding")
     m = m.select(*keys, "nb_id", "nb_emb")
     return q.groupBy(*keys).cogroup(m.groupBy(*keys)).applyInPandas(
-        _block_kernel(k, threshold, dim), "image_id long, neighbor_id long, distance double")
+        _block_kernel(k, threshold, dim, one_table), "image_id long, neighbor_id long, distance double")
 
 
 def knn(vectors: DataFrame, k: int = 5, exact: bool = True, probes: int = 3, n_parts: int | None = None,
@@ -248,6 +249,19 @@ def within(vectors: DataFrame, threshold: float, n_parts: int | None = None, dim
     return _scan(reach, members, members, dim, threshold=threshold)
 
 
+def nearest_within(points: DataFrame, threshold: float, partitions, dim: int = DIM) -> DataFrame:
+    """(image_id, neighbor_id, distance): for each point the nearest vector of another table, if it lies within ``threshold``.
+
+    ``points`` has (image_id, embedding); ``partitions`` holds the other table as ``partition_vectors`` returns it. Ties
+    go to the smaller neighbor_id; ids of the two tables are unrelated.
+    """
+    members, centroids = partitions
+    reach = _reachable_parts(points, centroids, F.lit(math.sqrt(threshold) + 1e-9), dim)
+    pairs = _scan(reach, points, members, dim, threshold=threshold, one_table=False)
+    best = pairs.groupBy("image_id").agg(F.min(F.struct("distance", "neighbor_id")).alias("b"))
+    return best.select("image_id", "b.neighbor_id", "b.distance")
+
+
 def projection_lsh(vectors: DataFrame, bucket_length: float = 20.0, tables: int = 5, seed: int = 69):
     """Spark ML random-projection LSH model and the vectors with their bucket hashes."""
     from pyspark.ml.feature import BucketedRandomProjectionLSH

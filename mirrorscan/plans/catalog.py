@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mirrorscan.functions.png import decode_png
 from mirrorscan.operators.decode import SMALL_FEATURES, image_features
 from mirrorscan.sources import store
 from mirrorscan.sources.tables import SCHEMAS, table_path
@@ -23,25 +24,26 @@ UPLOAD_COLUMNS = ["upload_id", "account_id", "file_name", "content_type", "uploa
                   "received_at", "content"]
 
 
-def _catalog(spark: SparkSession, root: str, table: str, columns: list[str], key: str) -> DataFrame:
+def catalog(spark: SparkSession, root: str, table: str, columns: list[str], key: str, features: tuple[str, ...] = SMALL_FEATURES,
+            decode=decode_png) -> DataFrame:
+    """One row per ``key`` of a table with ``columns`` and the decoded ``features`` of its content."""
     def build(files: list[str]) -> DataFrame:
         rows = spark.read.schema(SCHEMAS[table]).parquet(*files).select(*columns)
-        return image_features(rows, SMALL_FEATURES).dropDuplicates([key])
-    return store.extend(spark, f"{table}_catalog", table_path(root, table), {"features": list(SMALL_FEATURES)}, key, build)
+        return image_features(rows, features, decode=decode).dropDuplicates([key])
+    return store.extend(spark, f"{table}_catalog", table_path(root, table), {"features": list(features)}, key, build)
 
 
 def image_catalog(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct image_id with its decoded features (no bytes)."""
-    return _catalog(spark, root, "images", IMAGE_COLUMNS, "image_id")
+    return catalog(spark, root, "images", IMAGE_COLUMNS, "image_id")
 
 
 def upload_catalog(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct upload_id with its decoded features (no bytes)."""
-    return _catalog(spark, root, "uploads", UPLOAD_COLUMNS, "upload_id")
+    return catalog(spark, root, "uploads", UPLOAD_COLUMNS, "upload_id")
 
 
-def upload_feed(spark: SparkSession, root: str) -> DataFrame:
+def upload_feed(spark: SparkSession, root: str, features: tuple[str, ...] = SMALL_FEATURES) -> DataFrame:
     """Both upload feeds as one catalog; if both have an upload, the row of ``uploads`` counts."""
-    web = upload_catalog(spark, root)
-    mobile = _catalog(spark, root, "mobile_uploads", UPLOAD_COLUMNS, "upload_id")
+    web, mobile = (catalog(spark, root, table, UPLOAD_COLUMNS, "upload_id", features) for table in ("uploads", "mobile_uploads"))
     return web.unionByName(mobile.join(web.select("upload_id"), "upload_id", "left_anti"))

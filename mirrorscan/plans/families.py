@@ -83,3 +83,54 @@ def owner_exposure_report(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce("n_originals", F.lit(0)).cast("bigint").alias("n_originals"),
                       F.coalesce("n_copied_by_others", F.lit(0)).cast("bigint").alias("n_copied_by_others"),
                       F.coalesce("n_infringing", F.lit(0)).cast("bigint").alias("n_infringing"))
+
+
+def _place(registered_at: str = "registered_at"):
+    """What orders registrations: time, unknown times last, then the smaller id."""
+    return F.struct(F.col(registered_at).isNull(), registered_at, "image_id")
+
+
+def family_growth_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day of registration, how many images are near an earlier one and how many are the first of their kind.
+
+    Copies of one fingerprint all follow its first image, so only the first images of near fingerprints are compared.
+    """
+    index, _ = load_index(spark, root)
+    firsts = index.groupBy("fp").agg(F.min(_place()).alias("first")).checkpoint()
+    pairs = (fingerprint_near_pairs(spark, root)
+             .join(firsts.select(F.col("fp").alias("fp_a"), F.col("first").alias("first_a")), "fp_a")
+             .join(firsts.select(F.col("fp").alias("fp_b"), F.col("first").alias("first_b")), "fp_b"))
+    later = F.when(F.col("first_a") < F.col("first_b"), F.col("fp_b")).otherwise(F.col("fp_a"))
+    followers = pairs.select(later.alias("fp")).distinct().withColumn("follows", F.lit(True))
+    images = index.join(firsts, "fp").join(followers, "fp", "left")
+    joined = (_place() != F.col("first")) | F.coalesce("follows", F.lit(False))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("registered_at") / 86_400_000_000).cast("int"))
+    return images.groupBy(day.alias("registered_day")).agg(F.count_if(joined).alias("n_joined"), F.count_if(~joined).alias("n_started"))
+
+
+OWNER_BLOCK = 512  # owners of one family that meet in one task
+
+
+def owner_overlap(members: DataFrame, block: int = OWNER_BLOCK) -> DataFrame:
+    """Pairs of owners with images in common families, and who came first how often.
+
+    ``members`` has (group_id, image_id, owner_id, registered_at). Each owner counts once per family, by their first image
+    there. A family with many owners is cut into blocks, and every pair of blocks is joined on its own.
+    """
+    entries = members.filter("owner_id is not null").groupBy("group_id", "owner_id").agg(F.min(_place()).alias("entry"))
+    blocks = entries.groupBy("group_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    entries = entries.join(blocks, "group_id").withColumn("own", F.pmod(F.xxhash64("owner_id"), F.col("blocks")).cast("int"))
+    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    a = entries.select("group_id", F.col("own").alias("i"), others.alias("j"), F.col("owner_id").alias("owner_a"), F.col("entry").alias("entry_a"))
+    b = entries.select("group_id", others.alias("i"), F.col("own").alias("j"), F.col("owner_id").alias("owner_b"), F.col("entry").alias("entry_b"))
+    pairs = a.join(b, ["group_id", "i", "j"]).filter("owner_a < owner_b").groupBy("owner_a", "owner_b").agg(
+        F.count(F.lit(1)).alias("n_families"), F.count_if(F.col("entry_a") < F.col("entry_b")).alias("n_a_first"))
+    pairs = pairs.withColumn("n_b_first", F.col("n_families") - F.col("n_a_first"))
+    first = F.when(F.col("n_a_first") > F.col("n_b_first"), F.col("owner_a")).when(F.col("n_a_first") < F.col("n_b_first"), F.col("owner_b"))
+    return pairs.withColumn("first_owner_id", first)
+
+
+def owner_pair_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How many near-duplicate families each two owners share, and who registered first in more of them."""
+    index, _ = load_index(spark, root)
+    return owner_overlap(near_duplicate_groups(spark, root).join(index.select("image_id", "owner_id", "registered_at"), "image_id"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorscan.operators import index as ix
-from mirrorscan.plans.catalog import image_catalog
+from mirrorscan.plans.catalog import catalog, image_catalog
 from mirrorscan.plans.index import hash_index_path, load_index, read_manifest
 from mirrorscan.sources import store
 from mirrorscan.sources.objects import ObjectFolder
@@ -169,22 +169,54 @@ def _registered_before(cutoff: datetime):
     return F.col("registered_at").isNull() | (F.col("registered_at") < F.lit(cutoff))
 
 
+def _write_starting_index(spark: SparkSession, root: str, corpus: DataFrame) -> str:
+    """The index of the images registered before the cutoff, as a version of its own."""
+    base = ix.with_same_count(corpus.filter(_registered_before(APPEND_CUTOFF)))
+    return store.write_version(base, _index_family(spark, root), {"hash_size": 32, "radius": 10, "cutoff": str(APPEND_CUTOFF)},
+                               tag="base")
+
+
 def append_to_index(spark: SparkSession, root: str) -> DataFrame:
     """Build the index of images registered before the cutoff, then upsert the later ones."""
-    catalog = image_catalog(spark, root)
-    corpus = ix.listed_corpus(catalog, read_manifest(spark, root), 32)
-    family = _index_family(spark, root)
-    base = ix.with_same_count(corpus.filter(_registered_before(APPEND_CUTOFF)))
-    base_path = store.write_version(base, family, {"hash_size": 32, "radius": 10, "cutoff": str(APPEND_CUTOFF)},
-                                    tag="base")
+    corpus = ix.listed_corpus(image_catalog(spark, root), read_manifest(spark, root), 32)
+    base_path = _write_starting_index(spark, root, corpus)
     stored = store.read_version(spark, base_path)
     new_rows = corpus.filter(~_registered_before(APPEND_CUTOFF))
     merged = upsert_images(stored, new_rows)
-    path = store.write_version(merged, family, {"hash_size": 32, "radius": 10, "parent": base_path},
+    path = store.write_version(merged, _index_family(spark, root), {"hash_size": 32, "radius": 10, "parent": base_path},
                                tag="append")
     return store.read_version(spark, path).select("image_id", "fp", "n_same")
 
 
+# --- versions ---------------------------------------------------------------
+
+def compare_versions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """(image_id, change, old_fp, new_fp) for every image that was added or removed or has another fingerprint."""
+    both = (old.select("image_id", F.col("fp").alias("old_fp"))
+            .join(new.select("image_id", F.col("fp").alias("new_fp")), "image_id", "full_outer"))
+    change = F.when(F.col("old_fp").isNull(), "added").when(F.col("new_fp").isNull(), "removed").otherwise("changed")
+    return both.filter(~F.col("old_fp").eqNullSafe(F.col("new_fp"))).select("image_id", change.alias("change"), "old_fp", "new_fp")
+
+
+def with_revisions(images: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The image catalog with each image's latest revision in place of its own picture, even if that one is missing or damaged."""
+    features = ["valid", "fp32", "words32"]
+    latest = revisions.groupBy("image_id").agg(F.max(F.struct("replaced_at", "revision_id", *features)).alias("_new"))
+    picked = {c: F.when(F.col("_new").isNull(), F.col(c)).otherwise(F.col(f"_new.{c}")) for c in features}
+    return images.join(latest, "image_id", "left").withColumns(picked).drop("_new")
+
+
+def index_version_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What replaced files, takedowns and later registrations changed since the starting index; writes both versions."""
+    images, listing = image_catalog(spark, root), read_manifest(spark, root)
+    old = _write_starting_index(spark, root, ix.listed_corpus(images, listing, 32))
+    revisions = catalog(spark, root, "image_revisions", ["revision_id", "image_id", "replaced_at", "content"], "revision_id")
+    index = ix.with_same_count(ix.listed_corpus(with_revisions(images, revisions), listing, 32))
+    new = store.write_version(remove_taken_down(index, _distinct_requests(spark, root)), _index_family(spark, root),
+                              {"hash_size": 32, "radius": 10, "parent": old}, tag="revised")
+    return compare_versions(store.read_version(spark, old), store.read_version(spark, new))
+
+
 # --- stored files -----------------------------------------------------------
 
 def removed_images(spark: SparkSession, root: str) -> DataFrame:

@@ -53,7 +53,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
                     names=["image_id", "path", "size", "modified"])
 
     names = spark.createDataFrame([(x,) for x in subfolders], "name string")
-    return names.repartition(min(len(subfolders), SUBFOLDERS)).mapInArrow(run, LISTED)
+    return names.repartition(min(len(subfolders), 4 * spark.sparkContext.defaultParallelism)).mapInArrow(run, LISTED)
 
 
 def read_file(path: str) -> bytes | None:

@@ -27,7 +27,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-CODE_VERSION = "1"
+CODE_VERSION = "2"
 
 
 def work_root(spark: SparkSession) -> str:
