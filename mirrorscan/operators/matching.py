@@ -11,7 +11,10 @@ Two band layouts:
 
 * ``words``: when there are more 64-bit words than the radius (1,024-bit
   fingerprints at radius 10), at least ``n_words - r`` whole words are equal,
-  so the join key is (word index, word).
+  so the join key is (word index, word). Each side looks up only its ``r + 1``
+  rarest words: in one common order of all words, the first that two near
+  fingerprints share is always among them. So words that many pictures have,
+  such as the all-zero word of flat areas, hardly ever serve as a key.
 * ``probe``: otherwise each word is cut into four 16-bit bands and the query
   side probes every value within a few bits of its band (``band_limits``).
   With ``sparse_top=True`` the probe bands are taken from the highest non-zero
@@ -30,12 +33,15 @@ from __future__ import annotations
 from functools import reduce
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mirrorscan.functions.bits import hamming, slice16
 
 BAND_BITS = 16
+FREQUENT, MOST_FREQUENT = 100, 16_000  # words in fewer fingerprints count as rare; words whose frequency is kept
 
 
 def probe_masks(bits: int, radius: int) -> list[int]:
@@ -51,13 +57,46 @@ def _all(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, conds) if conds else F.lit(True)
 
 
-def _words_scheme(q: DataFrame, c: DataFrame, n_words: int) -> DataFrame:
-    qb = q.select("qk", "qw", F.posexplode("qw").alias("band", "val"))
-    cb = c.select("ck", "cw", F.posexplode("cw").alias("band", "val"))
-    cand = qb.join(cb, ["band", "val"])
-    # keep the pair only in the first band where the words are equal
-    first = _all([(F.col("band") <= i) | (F.col("qw")[i] != F.col("cw")[i]) for i in range(n_words)])
-    return cand.filter(first).select("qk", "ck", "qw", "cw")
+def frequent_words(words: DataFrame, column: str, least: int = FREQUENT, most: int = MOST_FREQUENT) -> list[tuple[int, int, int]]:
+    """(position, word, n) of the words found in the same place of many fingerprints, at most ``most`` of them.
+
+    A word left out is in fewer than one of ``most / n_words`` fingerprints, or in fewer than ``least``.
+    """
+    counts = words.select(F.posexplode(column).alias("band", "val")).groupBy("band", "val").agg(F.count(F.lit(1)).alias("n"))
+    return [tuple(r) for r in counts.filter(F.col("n") >= least).orderBy(F.desc("n"), "band", "val").limit(most).collect()]
+
+
+def rarest_words(words: np.ndarray, frequent: list[tuple[int, int, int]], k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row the positions of its ``k`` rarest words, rarest first, and the set of positions before each as bits."""
+    counts = np.zeros(words.shape, np.int64)
+    for band in range(words.shape[1]):
+        known = np.array(sorted((w, n) for b, w, n in frequent if b == band), np.int64).reshape(-1, 2)
+        if len(known):
+            at = np.minimum(np.searchsorted(known[:, 0], words[:, band]), len(known) - 1)
+            counts[:, band] = np.where(known[at, 0] == words[:, band], known[at, 1], 0)
+    order = np.argsort(counts, axis=1, kind="stable")[:, :k]
+    bits = np.int64(1) << order
+    return order, np.cumsum(bits, axis=1) - bits
+
+
+def _words_scheme(q: DataFrame, c: DataFrame, n_words: int, radius: int) -> DataFrame:
+    frequent = q.sparkSession.sparkContext.broadcast(frequent_words(c, "cw"))
+    places = "array<struct<band: int, before: bigint>>"
+
+    def pick(column: pa.Array) -> pa.Array:
+        order, before = rarest_words(column.flatten().to_numpy().reshape(-1, n_words), frequent.value, radius + 1)
+        entries = pa.StructArray.from_arrays([pa.array(order.ravel(), pa.int32()), pa.array(before.ravel(), pa.int64())], ["band", "before"])
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(column) + 1) * order.shape[1], pa.int32()), entries)
+
+    def looked_up(side: DataFrame, key: str, words: str) -> DataFrame:
+        rows = side.filter(F.col(words).isNotNull()).select(key, words, F.explode(F.arrow_udf(pick, places)(words)).alias("e"))
+        return rows.select(key, words, "e.*", F.element_at(words, F.col("e.band") + 1).alias("val"))
+
+    cand = looked_up(q, "qk", "qw").join(looked_up(c, "ck", "cw").drop("before"), ["band", "val"])
+    # keep the pair only at the rarest word that both share
+    shared = reduce(lambda x, y: x.bitwiseOR(y), [F.when(F.col("qw")[i] == F.col("cw")[i], F.lit(1 << i).cast("long")).otherwise(F.lit(0).cast("long"))
+                                                  for i in range(n_words)])
+    return cand.filter(shared.bitwiseAND(F.col("before")) == 0).select("qk", "ck", "qw", "cw")
 
 
 def _band_entries(words: str, n_words: int, radius: int, sparse_top: bool) -> Column:
@@ -160,7 +199,7 @@ def hamming_join(queries: DataFrame, corpus: DataFrame, radius: int, n_words: in
     q = queries.select(F.col(q_key).alias("qk"), F.col(words).alias("qw"))
     c = corpus.select(F.col(c_key).alias("ck"), F.col(words).alias("cw"))
     if scheme == "words":
-        cand = _words_scheme(q, c, n_words)
+        cand = _words_scheme(q, c, n_words, radius)
     elif scheme == "probe":
         cand = _probe_scheme(q, c, n_words, radius, sparse_top=False)
     elif scheme == "sparse_top":

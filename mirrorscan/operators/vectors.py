@@ -6,8 +6,8 @@ distance). By the triangle inequality, no member of partition c lies closer to
 p than ``|p - centroid_c| - radius_c``. A query first scans its few nearest
 partitions, which bounds its k-th neighbour distance, and then scans exactly
 the partitions whose lower bound does not exceed that bound. Range search uses
-the threshold itself as the bound. The approximate search stops after the
-first scan.
+the threshold itself as the bound. The approximate search goes through leaders
+instead; see ``approximate_knn``.
 
 The centroids are the only broadcast data; their number is the number of
 partitions, capped by a parameter, not by the data.
@@ -92,8 +92,8 @@ def _centroid_broadcast(centroids: DataFrame):
     """The centroid table as NumPy arrays in a broadcast variable (one row per partition)."""
     import numpy as np
     rows = sorted(centroids.select("part", "centroid", "radius").collect())
-    parts = np.array([r["part"] for r in rows], dtype=np.int32)
-    cents = np.array([r["centroid"] for r in rows], dtype=np.float64).reshape(len(rows), -1)
+    parts = np.array([r["part"] for r in rows], dtype=np.int64)
+    cents = np.array([r["centroid"] for r in rows], dtype=np.float64).reshape(len(rows), -1 if rows else 0)
     radius = np.array([r["radius"] for r in rows], dtype=np.float64)
     return centroids.sparkSession.sparkContext.broadcast((parts, cents, radius))
 
@@ -133,7 +133,7 @@ def _part_lists(points: DataFrame, centroids: DataFrame, probes: int | None = No
             yield pd.DataFrame({"image_id": ids[qi], "part": parts[pi]})
 
     cols = ["image_id", "embedding"] + ([] if probes is not None else ["bound"])
-    return points.select(*cols).mapInPandas(run, "image_id long, part int")
+    return points.select(*cols).mapInPandas(run, "image_id long, part long")
 
 
 def _reachable_parts(points: DataFrame, centroids: DataFrame, bound: Column, dim: int) -> DataFrame:
@@ -194,18 +194,18 @@ def _scan(pairs: DataFrame, points: DataFrame, members: DataFrame, dim: int,
     partition grows. With ``k`` a block returns its k best members per query
     (ties included); with ``threshold`` the pairs within it.
     """
-    spark = pairs.sparkSession
-    pairs = pairs.select("image_id", "part").checkpoint(eager=True)
-    q_sizes = {r["part"]: r["n"] for r in pairs.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
-    m_sizes = {r["part"]: r["n"] for r in members.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
-    chunks = [(p, -(-q_sizes[p] // BLOCK), -(-m_sizes.get(p, 0) // BLOCK) or 1) for p in q_sizes]
-    table = spark.createDataFrame(chunks or [(0, 1, 1)], "part int, n_qc int, n_mc int")
-    q = (pairs.select("image_id", "part").join(points.select("image_id", "embedding"), "image_id")
-         .join(F.broadcast(table), "part")
+    # both sides need the same type of key to meet in one task
+    pairs = pairs.select("image_id", F.col("part").cast("long").alias("part")).checkpoint(eager=True)
+    members = members.withColumn("part", F.col("part").cast("long"))
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
+
+    table = blocks(pairs, "n_qc").join(blocks(members, "n_mc"), "part")
+    q = (pairs.join(points.select("image_id", "embedding"), "image_id").join(table, "part")
          .withColumn("qc", F.pmod(F.xxhash64("image_id"), F.col("n_qc")).cast("int"))
          .withColumn("mc", F.explode(F.sequence(F.lit(0), F.col("n_mc") - 1))))
-    m = (members.select("part", F.col("image_id").alias("nb_id"), F.col("embedding").alias("nb_emb"))
-         .join(F.broadcast(table), "part")
+    m = (members.select(F.col("part").alias("part"), F.col("image_id").alias("nb_id"), F.col("embedding").alias("nb_emb")).join(table, "part")
          .withColumn("mc", F.pmod(F.xxhash64("nb_id"), F.col("n_mc")).cast("int"))
          .withColumn("qc", F.explode(F.sequence(F.lit(0), F.col("n_qc") - 1))))
     keys = ["part", "qc", "mc"]
@@ -216,18 +216,15 @@ def _scan(pairs: DataFrame, points: DataFrame, members: DataFrame, dim: int,
 
 
 def knn(vectors: DataFrame, k: int = 5, exact: bool = True, probes: int = 3, n_parts: int | None = None,
-        dim: int = DIM, probe_fraction: float | None = None, partitions=None) -> DataFrame:
+        dim: int = DIM, partitions=None) -> DataFrame:
     """k nearest other vectors of every vector: (image_id, neighbor_id, distance, rank).
 
     Ties are broken by the smaller neighbor_id. The first scan reads the
-    ``probes`` nearest partitions (at least ``probe_fraction`` of all of them
-    when given); the exact search then reads every partition that could still
-    hold a closer vector.
+    ``probes`` nearest partitions; the exact search then reads every partition
+    that could still hold a closer vector.
     """
     from mirrorscan.operators.matching import top_k
     members, centroids = partitions or partition_vectors(vectors, n_parts, dim=dim)
-    if probe_fraction:
-        probes = max(probes, math.ceil(centroids.count() * probe_fraction))
     first = _nearest_parts(members, centroids, probes, dim)
     found = top_k(_scan(first, members, members, dim, k=k), ["image_id"], ["distance", "neighbor_id"], k, "rank")
     if not exact:
@@ -240,6 +237,37 @@ def knn(vectors: DataFrame, k: int = 5, exact: bool = True, probes: int = 3, n_p
     return top_k(_scan(reach, members, members, dim, k=k), ["image_id"], ["distance", "neighbor_id"], k, "rank")
 
 
+LEAF = 4096  # vectors that share a leader, about
+
+
+def approximate_knn(vectors: DataFrame, k: int = 5, leaf: int = LEAF, cells: int = 4, probes: int = 8, dim: int = DIM) -> DataFrame:
+    """About the ``k`` nearest other vectors of every vector: (image_id, neighbor_id, distance, rank).
+
+    One vector in ``leaf`` is a leader, chosen by a hash of its id, and every vector belongs to the nearest leader. Leaders are
+    found through cells around a few of them, whose number grows with the square root of the leaders'. A vector is compared
+    with the leaders of its ``cells`` nearest cells, and then with the members of its ``probes`` nearest leaders. So its
+    work stays the same however large the table is, and small tables are searched exactly.
+    """
+    from mirrorscan.operators.matching import top_k
+
+    def one_in(rows: DataFrame, n: int, salt: str) -> DataFrame:
+        """About one row in ``n``, and at least one."""
+        first = rows.agg(F.min("image_id").alias("image_id"))
+        drawn = rows.filter(F.pmod(F.xxhash64(F.lit(salt), "image_id"), F.lit(n)) == 0).select("image_id")
+        return rows.join(drawn.union(first), "image_id", "left_semi")
+
+    points = vectors.select("image_id", "embedding")
+    leaders = one_in(points, leaf, "leader").checkpoint()
+    top = one_in(leaders, max(1, math.isqrt(leaders.count())), "cell").select(
+        F.col("image_id").alias("part"), F.col("embedding").cast("array<double>").alias("centroid"), F.lit(0.0).alias("radius"))
+    in_cells = _nearest_parts(leaders, top, 1, dim).join(leaders, "image_id")
+    near = top_k(_scan(_nearest_parts(points, top, cells, dim), points, in_cells, dim, k=probes, one_table=False),
+                 ["image_id"], ["distance", "neighbor_id"], probes, "rank")
+    near = near.select("image_id", F.col("neighbor_id").alias("part"), "rank").checkpoint()
+    members = near.filter("rank = 1").select("image_id", "part").join(points, "image_id")
+    return top_k(_scan(near, points, members, dim, k=k), ["image_id"], ["distance", "neighbor_id"], k, "rank")
+
+
 def within(vectors: DataFrame, threshold: float, n_parts: int | None = None, dim: int = DIM,
            partitions=None) -> DataFrame:
     """All ordered pairs (image_id, neighbor_id, distance) with squared distance <= threshold."""

@@ -19,7 +19,6 @@ LSH_TABLES = 5
 ANN_BUCKET_LENGTH = 0.2  # bucket length of each projection, sized for the near-copy distance
 ANN_BANDS = 10  # bands of the projection join; a pair meets when one band agrees
 ANN_ROWS = 8  # projections per band that must all agree
-APPROX_PROBE_FRACTION = 0.5  # share of k-means partitions the approximate search reads
 
 
 def _vector_table_name(spark: SparkSession, root: str) -> str:
@@ -73,18 +72,8 @@ def vector_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_vector_search(spark: SparkSession, root: str) -> DataFrame:
-    """About five nearest neighbours per embedding, reading only its nearest partitions.
-
-    Near copies (within the near-copy distance) are found exactly and merged
-    in, so an image with a near copy always gets it.
-    """
-    from mirrorscan.operators.matching import top_k
-    vecs = current_vectors(spark, root).select("image_id", "embedding")
-    parts = vector_partitions(spark, root)
-    probed = vx.knn(vecs, NEIGHBOURS, exact=False, probes=3, probe_fraction=APPROX_PROBE_FRACTION, partitions=parts)
-    merged = probed.drop("rank").unionByName(vx.within(vecs, NEAR_COPY, partitions=parts)).dropDuplicates(
-        ["image_id", "neighbor_id"])
-    return top_k(merged, ["image_id"], ["distance", "neighbor_id"], NEIGHBOURS, "rank")
+    """About five nearest neighbours per embedding, at a cost per embedding that doesn't grow with the table."""
+    return vx.approximate_knn(current_vectors(spark, root).select("image_id", "embedding"), NEIGHBOURS)
 
 
 def vector_near_copies(spark: SparkSession, root: str) -> DataFrame:

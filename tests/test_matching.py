@@ -1,9 +1,10 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mirrorscan.operators.matching import hamming_join, probe_masks
+from mirrorscan.operators.matching import frequent_words, hamming_join, probe_masks, rarest_words
 from mirrorscan.plans.search import nearest_images
 
 
@@ -37,9 +38,9 @@ def _df(spark, vals):
 
 
 def _brute(q, c, r):
-    out = set()
+    out, held = set(), c.collect()
     for a in q.collect():
-        for b in c.collect():
+        for b in held:
             d = sum(bin((x ^ y) & ((1 << 64) - 1)).count("1") for x, y in zip(a.words, b.words))
             if d <= r:
                 out.add((a.fp, b.fp, d))
@@ -101,3 +102,16 @@ def test_nearest_images_equals_brute_force(spark, radii):
         for rank, (d, i) in enumerate(ds, 1):
             exp[(q.upload_id, i)] = (d, rank)
     assert got == exp
+
+
+def test_words_that_many_pictures_have_are_looked_up_last(spark):
+    rng = random.Random(4)
+    half_flat = [v[:8] + [0] * 8 for v in _family(rng, 16, 100, 2, 12)]
+    c = _df(spark, half_flat)
+    q = _df(spark, half_flat[:60] + _family(rng, 16, 3, 1, 12))
+    frequent = frequent_words(c, "words")
+    assert {(band, word) for band, word, _ in frequent} == {(band, 0) for band in range(8, 16)}
+    order, before = rarest_words(np.array(half_flat[:5]), frequent, 11)
+    assert (order[:, :8] < 8).all() and before[0, 2] == (1 << order[0, 0]) + (1 << order[0, 1])
+    got = [tuple(x) for x in hamming_join(q, c, 10, 16).collect()]
+    assert len(got) == len(set(got)) and set(got) == _brute(q, c, 10)
