@@ -5,8 +5,8 @@
    bucket's smallest id, so a bucket of any size gives as many rows as it has members, and connected
    components of these ties give families. A pair of the wanted similarity is in one family with a
    probability above 0.9999.
-3. Each family's texts meet in a task, or, in blocks, in one task for each pair of blocks. There pairs are
-   compared a few MinHash values at a time, and dropped once the posterior probability that they reach
+3. Each family's texts meet in a task, or, in blocks, in one task for each pair of blocks. There pairs that share a
+   band are compared a few MinHash values at a time, and dropped once the posterior probability that they reach
    the threshold falls below a tolerance. The rest are verified on the exact sets of shingles. Pairs never
    leave the task: it returns each text's number of links and the group that these links join it to.
 """
@@ -122,6 +122,14 @@ def _groups(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = new
 
 
+def _meeting(bands: np.ndarray) -> np.ndarray:
+    """Which texts share a band with which, given each text's band codes in a row."""
+    share = np.zeros((len(bands), len(bands)), bool)
+    for codes in bands.T:
+        share |= codes[:, None] == codes
+    return share
+
+
 def _compare(size: int, threshold: float, tolerance: float):
     def links(table: pa.Table) -> pa.Table:
         """Links of the texts of one task; those of a family stand together and are compared with each other."""
@@ -132,6 +140,7 @@ def _compare(size: int, threshold: float, tolerance: float):
         ids, family = table["node"].to_numpy(), table["family"].to_numpy()
         copies, block = table["copies"].to_numpy(), table["block"].to_numpy()
         crossing = bool(len(table)) and table["other"][0].as_py() != table["own"][0].as_py()
+        bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), BANDS)
         sets: list[np.ndarray] = []
         for chunk in table["text"].chunks:
             for s in tx.slices(chunk):
@@ -144,7 +153,7 @@ def _compare(size: int, threshold: float, tolerance: float):
         for lo, hi in zip(bounds[:-1], bounds[1:], strict=True):
             own = sets[lo:hi]
             sig = signatures(np.concatenate(own), np.cumsum([0, *(len(x) for x in own[:-1])]), 2, CHECKED_HASHES)
-            a, b = np.triu_indices(hi - lo, 1)
+            a, b = np.nonzero(np.triu(_meeting(bands[lo:hi]), 1))
             if crossing:  # pairs within either block are another task's
                 apart = block[lo + a] != block[lo + b]
                 a, b = a[apart], b[apart]
@@ -187,15 +196,15 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     blocks = family.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     bundles = max(1, family.count() // BLOCK)  # small families share tasks of about a block
-    members = (family.join(blocks, "family").join(classes.drop("bands"), "node")
+    members = (family.join(blocks, "family").join(classes, "node")
                .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
                .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("node", "family", "copies", "block", F.col("least").alias("id"), "key1", "key2",
+               .select("node", "family", "copies", "block", F.col("least").alias("id"), "key1", "key2", "bands",
                        F.least("block", "facing").alias("own"), F.greatest("block", "facing").alias("other"),
                        F.when(F.col("blocks") > 1, F.col("family"))
                        .otherwise(-1 - F.pmod(F.xxhash64("family"), F.lit(bundles))).alias("task")))
     compared = (members.join(rows, ["id", "key1", "key2"])
-                .select("task", "own", "other", "node", "family", "copies", "block", "text")
+                .select("task", "own", "other", "node", "family", "copies", "block", "bands", "text")
                 .groupBy("task", "own", "other")
                 .applyInArrow(_compare(size, threshold, tolerance), "node long, links long, joined long").checkpoint())
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))

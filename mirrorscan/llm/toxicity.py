@@ -34,11 +34,13 @@ SEPARATORS = " .-_*"
 MARKS = "!(|+@"  # signs that often stand next to a word as themselves
 UNIT = rf"(?:[^\W\d_]|[{SIGNS}])"
 PASSAGE = re.compile(UNIT + "+")
-HINT = re.compile(rf"[{SIGNS}]|([^\W\d_])\1")  # a passage with this may be disguised
+# A passage with this may be disguised. In scripts of thousands of characters, such as Chinese, double ones are usual.
+HINT = re.compile(rf"[{SIGNS}]|([^\W\d_\u2e80-\U0010ffff])\1")
 SET_APART = re.compile(rf"(?<![^\W_]){UNIT}(?:[ .\-_*]{UNIT}){{3,}}(?![^\W_])")
 LETTER = re.compile(r"[^\W\d_]")
 WORD = re.compile(r"[^\W\d_]+")
-LONGEST = 64
+UNSEEN, UNSEEN_ELSEWHERE = log(1e-5), -5.0  # trigrams that the model lacks, in alphabets and in such scripts
+MOST_TRIGRAMS = 500_000
 SAMPLE_TASKS = 16  # the labelled sample has a bounded size, whatever the number of files it comes from
 LEVELS = (1, 2, 4)
 
@@ -58,8 +60,8 @@ def restore(noisy: str, trigrams: dict[str, float]) -> str:
     Words have double letters of their own, so the first one to be taken for noise costs much. Who doubles one
     letter doubles others, so the next ones cost little.
     """
-    rare = log(1e-5)
-    paths = {("  ", False): (0.0, "")}  # by the last two characters read, and whether a double was noise: score and reading
+    # by the last two characters read, and whether a double was noise: the score, and the reading as (reading before, character)
+    paths: dict[tuple[str, bool], tuple[float, tuple | None]] = {("  ", False): (0.0, None)}
     for i, c in enumerate(noisy):
         again = i > 0 and noisy[i - 1] == c
         run = c * 3 in noisy[max(0, i - 2):i + 3]
@@ -72,9 +74,9 @@ def restore(noisy: str, trigrams: dict[str, float]) -> str:
             options += [("", -0.5), (" ", 0.0)]
         elif again and run:
             options.append(("", -0.5))
-        new: dict[tuple[str, bool], tuple[float, str]] = {}
+        new: dict[tuple[str, bool], tuple[float, tuple | None]] = {}
 
-        def reach(last: str, doubled: bool, total: float, read: str) -> None:
+        def reach(last: str, doubled: bool, total: float, read: tuple | None) -> None:
             if (last, doubled) not in new or total > new[last, doubled][0]:
                 new[last, doubled] = (total, read)
 
@@ -85,15 +87,25 @@ def restore(noisy: str, trigrams: dict[str, float]) -> str:
                 if not x:
                     reach(last, doubled, score + cost, read)
                 elif x not in LOOKALIKES:
-                    reach((last + x)[-2:], doubled, score + cost + trigrams.get(last + x, rare), read + x)
+                    reach((last + x)[-2:], doubled, score + cost + _following(last, x, trigrams), (read, x))
                 elif not again or last == "  ":  # equal signs are read alike; one that stands for itself ends the word
-                    reach("  ", doubled, score + cost + _end(last, trigrams, rare), read + x)
+                    reach("  ", doubled, score + cost + _end(last, trigrams), (read, x))
         paths = new
-    return max((score + _end(last, trigrams, rare), read) for (last, _), (score, read) in paths.items())[1]
+    read = max((score + _end(last, trigrams), k, read) for k, ((last, _), (score, read)) in enumerate(paths.items()))[2]
+    out = []
+    while read:
+        read, x = read
+        out.append(x)
+    return "".join(reversed(out))
 
 
-def _end(last: str, trigrams: dict[str, float], rare: float) -> float:
-    return 0.0 if last[1] == " " else trigrams.get(last + " ", rare)
+def _following(last: str, x: str, trigrams: dict[str, float]) -> float:
+    known = trigrams.get(last + x)
+    return known if known is not None else UNSEEN if max(last + x) < "\u2e80" else UNSEEN_ELSEWHERE
+
+
+def _end(last: str, trigrams: dict[str, float]) -> float:
+    return 0.0 if last[1] == " " else _following(last, " ", trigrams)
 
 
 def plain_text(text: str, trigrams: dict[str, float]) -> str:
@@ -110,9 +122,7 @@ def _joined(text: str, trigrams: dict[str, float]) -> str:
 
 
 def _restored(noisy: str, trigrams: dict[str, float]) -> str:
-    if not LETTER.search(noisy):
-        return noisy
-    return "".join(restore(noisy[i:i + LONGEST], trigrams) for i in range(0, len(noisy), LONGEST))
+    return restore(noisy, trigrams) if LETTER.search(noisy) else noisy
 
 
 class FeatureCounter:
@@ -172,9 +182,13 @@ def _trigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def fit_trigrams(texts: DataFrame) -> dict[str, float]:
-    """Log P(third character | first two) in the words of all texts (one column); null texts are left out."""
-    texts = texts.dropna()
-    rows = texts.mapInArrow(_trigram_counts, "gram string, n long").groupBy("gram").agg(F.sum("n")).collect()
+    """Log P(third character | first two) in the words of all texts (one column); null texts are left out.
+
+    Scripts with thousands of characters have many millions of trigrams. The ``MOST_TRIGRAMS`` most frequent are kept;
+    the others cost as much as unseen ones.
+    """
+    counts = texts.dropna().mapInArrow(_trigram_counts, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    rows = counts.orderBy(F.desc("n"), "gram").limit(MOST_TRIGRAMS).collect()
     context: Counter = Counter()
     for gram, n in rows:
         context[gram[:2]] += n

@@ -161,3 +161,44 @@ def test_threshold_follows_all_proposals_and_not_the_evened_sample(spark):
         F.col("id").alias("key"), F.lit(0).alias("kind"), F.lit(0).alias("start"), F.lit("a@b.org").alias("match"),
         F.lit("").alias("before"), F.lit("").alias("after"), (F.col("id") % 300 != 0).alias("confirmed"))
     assert personal_data.fit_judge(rows, per_label=40) is not None
+
+
+def test_long_passages_are_restored_whole(spark):
+    # made up for the test: a mild insult in letters set apart
+    trigrams = toxicity.fit_trigrams(spark.createDataFrame([("you are an idiot and a pathetic loser " * 5,)], "text string"))
+    said = "youareanidiotandapatheticloser"
+    once = toxicity.plain_text(" ".join(said), trigrams)
+    for n in (3, 7, 200):
+        restored = toxicity.plain_text(" ".join(said * n), trigrams)
+        assert restored.replace(" ", "") == said * n
+        assert restored.count("idiot") == n * once.count("idiot")
+
+
+def test_letters_of_other_scripts_are_no_noise(spark):
+    trigrams = toxicity.fit_trigrams(spark.createDataFrame([("good book",)], "text string"))
+    assert toxicity.plain_text("\u54c8\u54c8\u54c8 \u5988\u5988", trigrams) == "\u54c8\u54c8\u54c8 \u5988\u5988"
+
+
+def test_texts_with_a_common_header(spark):
+    rng = np.random.default_rng(6)
+    words = np.array([f"w{i}" for i in range(3000)])
+    header = " ".join(rng.choice(words, 30))
+    texts = [f"{header} {' '.join(rng.choice(words, 40))}" for _ in range(1300)]
+    for k in range(0, 400, 4):  # near copies of some
+        texts.append(texts[k] + f" end{k}")
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [frozenset(zip(*(t.split()[i:] for i in range(5)))) for t in texts]
+    links = dict.fromkeys(range(len(texts)), 0)
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if len(a & sets[j]) >= 0.8 * len(a | sets[j]):
+                links[i] += 1
+                links[j] += 1
+    found = {r.doc_id: r.n_links for r in jaccard.similar_texts(rows).collect()}
+    assert found == links and sum(links.values()) >= 200
+
+
+def test_only_texts_that_share_a_band_are_compared():
+    bands = np.array([[1, 2], [3, 2], [3, 4], [5, 6]])
+    a, b = np.nonzero(np.triu(jaccard._meeting(bands), 1))
+    assert list(zip(a.tolist(), b.tolist())) == [(0, 1), (1, 2)]
