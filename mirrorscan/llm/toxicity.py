@@ -64,6 +64,15 @@ def restore(noisy: str, trigrams: dict[str, float]) -> str:
     paths: dict[tuple[str, bool], tuple[float, tuple | None]] = {("  ", False): (0.0, None)}
     for i, c in enumerate(noisy):
         again = i > 0 and noisy[i - 1] == c
+        if not again and c.isalpha():  # nothing but itself, as most characters are
+            plain: dict[tuple[str, bool], tuple[float, tuple | None]] = {}
+            for (last, doubled), (score, read) in paths.items():
+                known = trigrams.get(last + c)
+                total, state = score + (_unseen(last + c) if known is None else known), (last[1] + c, doubled)
+                if state not in plain or total > plain[state][0]:
+                    plain[state] = (total, (read, c))
+            paths = plain
+            continue
         run = c * 3 in noisy[max(0, i - 2):i + 3]
         options = [(x, -1.0) for x in LOOKALIKES.get(c, "")]
         if c in LOOKALIKES:
@@ -87,7 +96,8 @@ def restore(noisy: str, trigrams: dict[str, float]) -> str:
                 if not x:
                     reach(last, doubled, score + cost, read)
                 elif x not in LOOKALIKES:
-                    reach((last + x)[-2:], doubled, score + cost + _following(last, x, trigrams), (read, x))
+                    known = trigrams.get(last + x)
+                    reach((last + x)[-2:], doubled, score + cost + (_unseen(last + x) if known is None else known), (read, x))
                 elif not again or last == "  ":  # equal signs are read alike; one that stands for itself ends the word
                     reach("  ", doubled, score + cost + _end(last, trigrams), (read, x))
         paths = new
@@ -99,22 +109,22 @@ def restore(noisy: str, trigrams: dict[str, float]) -> str:
     return "".join(reversed(out))
 
 
-def _following(last: str, x: str, trigrams: dict[str, float]) -> float:
-    known = trigrams.get(last + x)
-    return known if known is not None else UNSEEN if max(last + x) < "\u2e80" else UNSEEN_ELSEWHERE
+def _unseen(gram: str) -> float:
+    return UNSEEN if max(gram) < "\u2e80" else UNSEEN_ELSEWHERE
 
 
 def _end(last: str, trigrams: dict[str, float]) -> float:
-    return 0.0 if last[1] == " " else _following(last, " ", trigrams)
+    return 0.0 if last[1] == " " else trigrams.get(last + " ", _unseen(last))
 
 
 def plain_text(text: str, trigrams: dict[str, float]) -> str:
     """Lower-case text with its disguised passages restored."""
-    return _undisguised(_joined(text, trigrams), trigrams)
+    return _undisguised(_joined(text, trigrams), lambda passage: _restored(passage, trigrams))
 
 
-def _undisguised(text: str, trigrams: dict[str, float]) -> str:
-    return PASSAGE.sub(lambda m: _restored(m[0], trigrams) if HINT.search(m[0]) else m[0], text) if HINT.search(text) else text
+def _undisguised(text: str, read) -> str:
+    """The text with ``read`` applied to each passage that may be disguised."""
+    return PASSAGE.sub(lambda m: read(m[0]) if HINT.search(m[0]) else m[0], text) if HINT.search(text) else text
 
 
 def _joined(text: str, trigrams: dict[str, float]) -> str:
@@ -128,16 +138,24 @@ def _restored(noisy: str, trigrams: dict[str, float]) -> str:
 class FeatureCounter:
     """Counts the features of restored texts; ``names`` maps those to count to their places (None: all, by name).
 
-    Apart from letters set apart, disguises don't reach across white space. So each distinct run of other
-    characters is restored once, and its features are kept for the texts to come.
+    Apart from letters set apart, disguises don't reach across white space. So the features of each distinct run of
+    other characters are kept for the texts to come, and so is the reading of each distinct passage in it.
     """
 
     def __init__(self, trigrams: dict[str, float], names: dict[str, int] | None = None):
-        self.trigrams, self.names, self.known = trigrams, names, {}
+        self.trigrams, self.names, self.known, self.readings = trigrams, names, {}, {}
         self.heads = {name[:4] for name in names or ()}  # a word with a named feature begins like one
 
+    def _read(self, passage: str) -> str:
+        reading = self.readings.get(passage)
+        if reading is None:
+            if len(self.readings) > 200_000:
+                self.readings.clear()
+            reading = self.readings[passage] = _restored(passage, self.trigrams)
+        return reading
+
     def _features(self, run: str) -> list:
-        words = WORD.findall(_undisguised(run, self.trigrams))
+        words = WORD.findall(_undisguised(run, self._read))
         if self.names is None:
             return [f for word in words for f in word_features(word)]
         return [self.names[f] for word in words if word[:4] in self.heads for f in word_features(word) if f in self.names]
@@ -161,24 +179,29 @@ def word_features(word: str) -> tuple[str, ...]:
 
 
 def _trigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each trigram is in the words of the texts, where a word has two blanks before it and one behind it."""
     counts: Counter = Counter()
-    words: Counter = Counter()
+    words: list[str] = []
+    waiting = 0
 
     def spell() -> None:
-        for word, n in words.items():
-            padded = f"  {word} "
-            for i in range(len(padded) - 2):
-                counts[padded[i:i + 3]] += n
+        codes = np.frombuffer("  ".join(["", *words, ""]).encode("utf-32-le"), np.uint32).astype(np.int64)
+        inside = (codes[1:-1] != 32) | (codes[2:] != 32)
+        grams, n = np.unique((codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:])[inside], return_counts=True)
+        counts.update(dict(zip(grams.tolist(), n.tolist(), strict=True)))
         words.clear()
 
     for batch in batches:
         for text in batch.column(0):
-            words.update(WORD.findall(text.as_py().lower()))
-            if len(words) > 200_000:
+            found = WORD.findall(text.as_py().lower())
+            words += found
+            waiting += len(found)
+            if waiting > 200_000:
                 spell()
+                waiting = 0
     spell()
-    yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())],
-                                     ["gram", "n"])
+    names = ["".join(chr(gram >> shift & 0x1FFFFF) for shift in (42, 21, 0)) for gram in counts]
+    yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(list(counts.values()), pa.int64())], ["gram", "n"])
 
 
 def fit_trigrams(texts: DataFrame) -> dict[str, float]:
