@@ -15,7 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mirrorscan.llm.sampling import bounded_sample
@@ -44,24 +44,48 @@ SPELLED = {r"(?i)\x20?[\[({]at[\])}]\x20?": "@", r"(?i)\x20?[\[({]dot[\])}]\x20?
 DISGUISED = r"(?i)[\[({](?:at|dot)[\])}]"
 CONTEXT = 24
 SPAN = "array<struct<kind:int,start:int,stop:int>>"
+MATCHES = "array<struct<kind:int,start:int,stop:int,match:string,before:string,after:string>>"
+CHUNK = 256
 FEATURES = ["kind", "length", "digits", "letters", "dots", "dashes", "blanks", "brackets", "plus", "ats",
             "ends_word", "joins_word", "named", "lines"]
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, where the value is computed once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _in_chunks(items: Column, first: Column, step, add) -> Column:
+    """Fold ``items`` by ``step`` in chunks, so that long lists aren't copied once per item.
+
+    ``first`` is what to begin with, and ``add(done, chunk)`` takes in the result of a chunk that began with ``done``.
+    """
+    def fold(all_items: Column) -> Column:
+        chunks = F.sequence(F.lit(0), F.floor(F.size(all_items) / CHUNK).cast("int"))
+        return F.aggregate(chunks, first, lambda done, c: _once(step(done, F.slice(all_items, c * CHUNK + 1, CHUNK)), lambda x: add(done, x)))
+    return _once(items, fold)
+
+
 def _found(text: Column, patterns: dict[str, str], kind: int) -> Column:
-    """All matches of a kind's pattern, with where they start and stop in code points."""
+    """All matches of a kind's pattern, with where they start and stop in code points, and the text between them and the next."""
     pattern, needed = patterns[KINDS[kind]], NEEDED[KINDS[kind]]
-    matches, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    first = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<kind:int,start:int,stop:int,match:string>>)").alias("out"))
+    none = f"cast(array() as {MATCHES})"
 
-    def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
+    def place(done: Column, pair: Column) -> Column:
+        start = done["at"] + F.length(pair["before"])
         stop = start + F.length(pair["match"])
         return F.struct(stop.alias("at"), F.concat(done["out"], F.array(F.struct(
-            F.lit(kind).alias("kind"), start.alias("start"), stop.alias("stop"), pair["match"].alias("match")))).alias("out"))
+            F.lit(kind).alias("kind"), start.alias("start"), stop.alias("stop"), pair["match"].alias("match"),
+            F.right(pair["before"], F.lit(CONTEXT)).alias("before"), F.left(pair["after"], F.lit(CONTEXT)).alias("after")))).alias("out"))
 
-    pairs = F.zip_with(matches, F.slice(gaps, 1, F.size(matches)), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
-    return F.when(text.rlike(needed), F.aggregate(pairs, first, step, lambda done: done["out"])).otherwise(first["out"])
+    pairs = _once(F.split(text, pattern, -1), lambda gaps: F.transform(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+        lambda m, i: F.struct(m.alias("match"), F.get(gaps, i).alias("before"), F.get(gaps, i + 1).alias("after"))))
+    placed = _in_chunks(
+        pairs, F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{MATCHES}>)").alias("out")),
+        lambda done, part: F.aggregate(part, F.struct(done["at"].alias("at"), F.expr(none).alias("out")), place),
+        lambda done, part: F.struct(part["at"].alias("at"), F.concat(done["out"], F.array(part["out"])).alias("out")))
+    return F.when(text.rlike(needed), F.flatten(placed["out"])).otherwise(F.expr(none))
 
 
 def _luhn(digits: Column) -> Column:
@@ -90,12 +114,25 @@ def strict_spans(text: Column) -> Column:
 
 
 def proposals(text: Column) -> Column:
-    """Spans of the loose patterns with their text and what stands around them."""
-    every = F.concat(*(_found(text, LOOSE, k) for k in range(len(KINDS))))
-    return F.transform(every, lambda m: F.struct(
-        m["kind"].alias("kind"), m["start"].alias("start"), m["stop"].alias("stop"), m["match"].alias("match"),
-        F.substr(text, F.greatest(F.lit(1), m["start"] - CONTEXT + 1), F.least(F.lit(CONTEXT), m["start"])).alias("before"),
-        F.substr(text, m["stop"] + 1, F.lit(CONTEXT)).alias("after")))
+    """Spans of the loose patterns with their text and what stands between them and others of their kind."""
+    return F.concat(*(_found(text, LOOSE, k) for k in range(len(KINDS))))
+
+
+def _compared(found: DataFrame) -> DataFrame:
+    """One row per proposal: whether it overlaps a strict span (``taken``), and one of its own kind (``confirmed``).
+
+    Both kinds of spans of a text are put in order, proposals by their stop and strict spans by their start. A strict span
+    overlaps a proposal if it comes earlier in this order and stops after the proposal's start.
+    """
+    loose = found.select("key", F.explode("loose").alias("p")).select("key", F.col("p.stop").alias("at"), F.lit(False).alias("strict"), "p")
+    strict = found.select("key", F.explode("base").alias("b")).select(
+        "key", F.col("b.start").alias("at"), F.lit(True).alias("strict"),
+        F.struct("b.kind", "b.start", "b.stop", *(F.lit(None).cast("string").alias(c) for c in ("match", "before", "after"))).alias("p"))
+    so_far = Window.partitionBy("key").orderBy("at", "strict").rowsBetween(Window.unboundedPreceding, 0)
+    last = [F.max(F.when(F.col("strict") & (F.col("p.kind") == k), F.col("p.stop"))).over(so_far) for k in range(len(KINDS))]
+    rows = loose.union(strict).withColumn("last", F.array(*last)).filter("not strict")
+    return rows.select("key", "p.*", F.coalesce(F.get("last", F.col("p.kind")) > F.col("p.start"), F.lit(False)).alias("confirmed"),
+                       F.coalesce(F.array_max("last") > F.col("p.start"), F.lit(False)).alias("taken"))
 
 
 def _featured(rows: DataFrame) -> DataFrame:
@@ -160,10 +197,7 @@ def personal_data(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id
     found = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
              .select("id", F.xxhash64("id", "text").alias("key"), strict_spans(text).alias("base"), proposals(text).alias("loose"))
              .checkpoint())
-    rows = found.select("key", "base", F.explode("loose").alias("p")).select("key", "base", "p.*")
-    overlap = F.filter("base", lambda b: (b["start"] < F.col("stop")) & (b["stop"] > F.col("start")))
-    rows = rows.withColumn("confirmed", F.exists(overlap, lambda b: b["kind"] == F.col("kind"))).withColumn(
-        "taken", F.size(overlap) > 0).drop("base")
+    rows = _compared(found).checkpoint()
     learned = fit_judge(rows, precision=precision)
     if learned is None:
         return found.select(F.col("id").alias(id_col), "key", "base", F.col("base").alias("spans"))
@@ -179,16 +213,25 @@ def personal_data(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id
 def redact(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind in brackets; all columns and rows stay."""
     spans = personal_data(docs, text_col, id_col).filter(F.size("spans") > 0).groupBy("key").agg(F.first("spans").alias("spans"))
-    spans = spans.select(F.col("key").alias("_key"), F.array_sort(F.transform(
-        "spans", lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind")))).alias("_spans"))
-    text, names = F.col(text_col), F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
-
-    def step(done: Column, s: Column) -> Column:
-        between = F.substr(text, done["at"] + 1, s["start"] - done["at"])
+    ordered = F.array_sort(F.transform(
+        "spans", lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.xxhash64(id_col, text_col).alias("key"))
+    rows = rows.join(spans.select("key", ordered.alias("spans")), "key", "left")
+    text, names = F.col("row")[text_col], F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
+
+    def replace(done: Column, s: Column) -> Column:
+        """``done`` has the place reached, the text so far, and the piece of the text at hand with its place."""
+        between = F.substr(done["piece"], done["at"] - done["origin"] + 1, s["start"] - done["at"])
         out = F.when(s["start"] >= done["at"], F.concat(done["out"], between, F.get(names, s["kind"]))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], s["stop"]).alias("at"), out.alias("out"))
-
-    clean = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                        lambda done: F.concat(done["out"], F.substr(text, done["at"] + 1)))
-    keyed = docs.withColumn("_key", F.xxhash64(id_col, text_col)).join(spans, "_key", "left")
-    return keyed.withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(clean)).select(docs.columns)
+        return F.struct(F.greatest(done["at"], s["stop"]).alias("at"), out.alias("out"), done["piece"].alias("piece"), done["origin"].alias("origin"))
+
+    def chunk(done: Column, part: Column) -> Column:
+        stop = F.coalesce(F.array_max(F.transform(part, lambda s: s["stop"])), done["at"])
+        piece = F.substr(text, done["at"] + 1, F.greatest(stop - done["at"], F.lit(0)))
+        return F.aggregate(part, F.struct(done["at"].alias("at"), F.lit("").alias("out"), piece.alias("piece"), done["at"].alias("origin")), replace)
+
+    clean = _once(_in_chunks(F.col("spans"), F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("out")), chunk,
+                             lambda done, part: F.struct(part["at"].alias("at"), F.concat(done["out"], F.array(part["out"])).alias("out"))),
+                  lambda done: F.concat(F.array_join(done["out"], ""), F.substr(text, done["at"] + 1)))
+    clean = F.when(F.col("spans").isNull(), text).otherwise(clean)
+    return rows.select(*(clean.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))

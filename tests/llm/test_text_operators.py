@@ -202,3 +202,29 @@ def test_only_texts_that_share_a_band_are_compared():
     bands = np.array([[1, 2], [3, 2], [3, 4], [5, 6]])
     a, b = np.nonzero(np.triu(jaccard._meeting(bands), 1))
     assert list(zip(a.tolist(), b.tolist())) == [(0, 1), (1, 2)]
+
+
+def test_many_addresses_in_one_text(spark):
+    # made up for the test
+    gaps = [" é ", ", ", " and ", "\n"]
+    text = "".join(f"{gaps[i % 4]}n{i}@host.org" if i % 3 else f"{gaps[i % 4]}10.0.{i % 256}.7" for i in range(3000)) + " end"
+    rows = spark.createDataFrame([(1, text, 5), (2, "none", 6)], "doc_id long, text string, _key long")
+    found = {r.doc_id: r for r in personal_data.personal_data(rows).collect()}[1]
+    expected = sorted((0 if "@" in m[0] else 1, m.start(), m.end()) for m in re.finditer(r"[\w@.]*[@.][\w.]+", text))
+    assert [tuple(s) for s in found.base] == expected and len(expected) == 3000
+    clean = {r.doc_id: r for r in personal_data.redact(rows).collect()}
+    assert clean[1].text == re.sub(r"[\w@.]*[@.][\w.]+", lambda m: "[EMAIL]" if "@" in m[0] else "[IP]", text)
+    assert tuple(clean[2]) == (2, "none", 6)  # a column of any name stays as it is
+
+
+def test_proposals_against_strict_spans(spark):
+    rng = np.random.default_rng(0)
+
+    def spans(n):
+        return [(int(k), int(a), int(a + n)) for k, a, n in zip(rng.integers(0, 4, n), rng.integers(0, 300, n), rng.integers(1, 9, n))]
+    texts = [(key, spans(60), [(*s, "", "", "") for s in spans(60)]) for key in range(5)]
+    found = spark.createDataFrame(texts, f"key long, base {personal_data.SPAN}, loose {personal_data.MATCHES}")
+    expected = sorted((key, *p[:3], any(b[0] == p[0] and b[1] < p[2] and b[2] > p[1] for b in base), any(b[1] < p[2] and b[2] > p[1] for b in base))
+                      for key, base, loose in texts for p in loose)
+    got = personal_data._compared(found).select("key", "kind", "start", "stop", "confirmed", "taken").collect()
+    assert sorted(map(tuple, got)) == expected
