@@ -39,11 +39,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     throughout, and copies of a document are far apart. Rows without an id are passed on
     unchanged, before the others.
     """
-    order = mixing.mix_sources(docs.filter("doc_id is not null"), max_repeats=2.0, step_tokens=1024).select(
-        "doc_id", F.col("epoch").alias("_epoch"), F.col("step").alias("_step"))
-    unnamed = docs.filter("doc_id is null").withColumns({"_epoch": F.lit(0), "_step": F.lit(-1).cast("long")})
-    placed = docs.join(order, "doc_id").select(*docs.columns, "_epoch", "_step").union(unnamed)
-    return placed.orderBy("_step", F.xxhash64("doc_id", "_epoch", "text")).select(docs.columns)
+    order = mixing.mix_sources(docs.filter("doc_id is not null"), max_repeats=2.0, step_tokens=1024).select("doc_id", "epoch", "step")
+    rows = docs.select("doc_id", F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    unnamed = rows.filter("doc_id is null").select("row", F.lit(0).alias("epoch"), F.lit(-1).cast("long").alias("step"))
+    placed = rows.join(order, "doc_id").select("row", "epoch", "step").union(unnamed)
+    return placed.orderBy("step", F.xxhash64("row.doc_id", "epoch", "row.text")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
