@@ -28,3 +28,10 @@ def test_rows_without_an_id_are_passed_on(spark):
                                  "doc_id long, source string, text string")
     for stage in (corpus_pipeline.keep_one_of_similar, corpus_pipeline.mix_sources):
         assert sorted(r.text for r in stage(spark, rows, "").collect()) == ["another", "another", "one text"]
+
+
+def test_columns_of_any_name_stay(spark):
+    rows = spark.createDataFrame([(1, "a", "some text", 3, "x", "y"), (2, "b", "more text", 4, "z", None)],
+                                 "doc_id long, source string, text string, _step long, epoch string, _key string")
+    for stage in (corpus_pipeline.keep_one_of_similar, corpus_pipeline.mix_sources):
+        assert sorted(set(map(tuple, stage(spark, rows, "").collect()))) == sorted(map(tuple, rows.collect()))
