@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorscan.operators.decode import image_features
+from mirrorscan.operators.heavy import drop_repeats
 from mirrorscan.operators.manifest import filter_media
 from mirrorscan.plans.catalog import image_catalog
 from mirrorscan.sources import store
@@ -16,7 +17,7 @@ FLAT8 = "0" * 16
 
 def _distinct_objects(spark: SparkSession, root: str) -> DataFrame:
     # Rows equal in image_id are copies; drop them before the bytes are decoded.
-    return read_table(spark, root, "images").select("image_id", "content").dropDuplicates(["image_id"])
+    return drop_repeats(read_table(spark, root, "images").select("image_id", "content"), "image_id")
 
 
 def decode_images(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mirrorscan.operators.decode import image_features
+from mirrorscan.operators.heavy import drop_repeats
 from mirrorscan.plans.catalog import image_catalog
 from mirrorscan.sources.tables import read_table
 
@@ -79,5 +80,4 @@ def embed_images(images: DataFrame, make_model=None, batch_size: int = 256) -> D
 
 def embed_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Embed every distinct valid stored image with the stand-in model."""
-    images = read_table(spark, root, "images").select("image_id", "content").dropDuplicates(["image_id"])
-    return embed_images(images)
+    return embed_images(drop_repeats(read_table(spark, root, "images").select("image_id", "content"), "image_id"))

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mirrorscan.operators.heavy import rows_of
 from mirrorscan.operators.manifest import key_extension
 from mirrorscan.plans.index import load_index
 from mirrorscan.sources import store
@@ -56,8 +57,8 @@ def export_matched_images(spark: SparkSession, root: str) -> DataFrame:
     """Stored bytes of every corpus image named by a verdict, also written out as files."""
     verdicts = final_verdicts(spark, root).filter("found")
     named = verdicts.groupBy("image_id").agg(F.countDistinct("upload_id").alias("n_uploads"))
-    objects = (read_table(spark, root, "images").select("image_id", "bucket", "object_key", "content")
-               .join(named.select("image_id"), "image_id", "left_semi").dropDuplicates(["image_id"]))
+    objects = rows_of(read_table(spark, root, "images").select("image_id", "bucket", "object_key", "content"),
+                      named, "image_id").dropDuplicates(["image_id"])
     out = objects.join(named, "image_id")
     path = store.write_version(out, "exports/matched", {"source": root}, tag="export")
     stored = store.read_version(spark, path)
