@@ -49,7 +49,7 @@ def random_projection_model(dim: int = EMBED_DIM, seed: int = 7):
         w = np.random.default_rng(seed).standard_normal((GRID_VALUES, dim))
 
         def predict(grids: np.ndarray) -> np.ndarray:
-            x = grids.astype(np.float64) - 128.0
+            x = grids.astype(np.float64) - 127.5  # no gray level is 0, so no picture is embedded as zeros
             y = x @ w
             norm = np.linalg.norm(y, axis=1, keepdims=True)
             return (y / np.where(norm == 0, 1.0, norm)).astype(np.float32)

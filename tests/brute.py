@@ -1,6 +1,7 @@
 """Plain-Python derivations of job results from the tables, for comparison."""
 
 import re
+from functools import lru_cache
 
 import pyarrow.parquet as pq
 
@@ -62,3 +63,46 @@ def upload_fps(root, n):
 
 def hex_of(fp, n):
     return f"{fp:0{n * n // 4}x}"
+
+
+@lru_cache(maxsize=None)
+def pictures(root, table="images", key="image_id"):
+    """Every distinct row by its key, with ``decoded`` and, of valid pictures, the fingerprints ``fp8`` and ``fp32``."""
+    out = {}
+    for i, r in distinct(rows(root, table), key).items():
+        d = png.decode_png(r["content"])
+        valid = d.reason is None
+        out[i] = dict(r, decoded=d, fp8=fingerprints(r["content"], 8) if valid else None,
+                      fp32=fingerprints(r["content"], 32) if valid else None)
+    return out
+
+
+def far(a, b):
+    """Number of differing bits."""
+    return (a ^ b).bit_count()
+
+
+def verdicts(root, index):
+    """Each upload's first match in the index: upload_id -> (distance, fingerprint, image_id), or None."""
+    out = {}
+    for u, r in pictures(root, "uploads", "upload_id").items():
+        near = [(far(r["fp32"], x["fp"]), hex_of(x["fp"], 32), i) for i, x in index.items()
+                if r["fp32"] is not None and far(r["fp32"], x["fp"]) <= 10]
+        out[u] = min(near, default=None)
+    return out
+
+
+def families(index):
+    """Lists of indexed images that are connected by steps of at most 10 bits, lone images left out."""
+    left, out = set(index), []
+    while left:
+        group, todo = [], [left.pop()]
+        while todo:
+            i = todo.pop()
+            group.append(i)
+            near = {j for j in left if far(index[i]["fp"], index[j]["fp"]) <= 10}
+            left -= near
+            todo += near
+        if len(group) > 1:
+            out.append(sorted(group))
+    return out

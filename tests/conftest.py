@@ -29,3 +29,9 @@ def sf001():
 @pytest.fixture(scope="session")
 def odd():
     return data_root("odd")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def root(request):
+    """The folder of a small registry, and of one with nulls and repeated rows."""
+    return data_root(request.param)
