@@ -206,15 +206,20 @@ def with_revisions(images: DataFrame, revisions: DataFrame) -> DataFrame:
     return images.join(latest, "image_id", "left").withColumns(picked).drop("_new")
 
 
-def index_version_changes(spark: SparkSession, root: str) -> DataFrame:
-    """What replaced files, takedowns and later registrations changed since the starting index; writes both versions."""
+def write_revised_index(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The starting index, and the one after later registrations, replaced files and takedowns, both as new versions."""
     images, listing = image_catalog(spark, root), read_manifest(spark, root)
     old = _write_starting_index(spark, root, ix.listed_corpus(images, listing, 32))
     revisions = catalog(spark, root, "image_revisions", ["revision_id", "image_id", "replaced_at", "content"], "revision_id")
     index = ix.with_same_count(ix.listed_corpus(with_revisions(images, revisions), listing, 32))
     new = store.write_version(remove_taken_down(index, _distinct_requests(spark, root)), _index_family(spark, root),
                               {"hash_size": 32, "radius": 10, "parent": old}, tag="revised")
-    return compare_versions(store.read_version(spark, old), store.read_version(spark, new))
+    return store.read_version(spark, old), store.read_version(spark, new)
+
+
+def index_version_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What replaced files, takedowns and later registrations changed since the starting index; writes both versions."""
+    return compare_versions(*write_revised_index(spark, root))
 
 
 # --- stored files -----------------------------------------------------------
