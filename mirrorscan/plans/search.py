@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorscan.functions.bits import hamming
 from mirrorscan.functions.dhash import n_words
+from mirrorscan.operators.blocks import BLOCK, compare_in_blocks, matrix, nearest_words
 from mirrorscan.operators.index import fingerprint_columns
 from mirrorscan.operators.matching import hamming_join, nearest_match, score_pairs, top_k
 from mirrorscan.operators.ordering import rank_within
@@ -121,23 +125,14 @@ def radius_sweep(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _no_pairs(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "q_fp string, c_fp string, distance int, min_c long, n long")
-
-
-NEAREST_RADII = (10, 12, 14)  # radii tried in turn before the leftover scan
-
-
 def nearest_images(queries: DataFrame, corpus: DataFrame, q_key: str, c_key: str, k: int,
-                   hash_size: int, radii: tuple = NEAREST_RADII, scan_block: int = 50_000) -> DataFrame:
+                   hash_size: int, radii: tuple = (), scan_block: int = BLOCK) -> DataFrame:
     """The k nearest corpus rows of every query by (distance, c_key), whatever the distance.
 
-    A query whose fingerprint has at least k corpus rows within radius r has
-    its k nearest inside r, so queries are answered by banded range joins at
-    growing radii and leave the search as soon as they have k rows. The
-    queries still open after the largest radius are compared with every
-    distinct corpus fingerprint, in broadcast blocks of at most ``scan_block``
-    query fingerprints, keeping the k best per query inside each task.
+    Every distinct query fingerprint is compared with every distinct corpus fingerprint, in blocks of at most about
+    ``scan_block`` of each, which keep the k best per query. Where most queries have copies in the corpus, ``radii``
+    may name distances to try first: a query with at least k corpus rows within one has its k nearest there and
+    leaves the search.
     """
     nw = n_words(hash_size)
     qf = _distinct_fps(queries).select("fp", "words")
@@ -150,26 +145,18 @@ def nearest_images(queries: DataFrame, corpus: DataFrame, q_key: str, c_key: str
         near = near.join(cf.select(F.col("fp").alias("c_fp"), "min_c", "n"), "c_fp")
         counts = near.groupBy("q_fp").agg(F.sum("n").alias("_within"))
         done = counts.filter(F.col("_within") >= k).select("q_fp")
-        found.append(near.join(done, "q_fp", "left_semi"))
+        found.append(near.join(done, "q_fp", "left_semi").select("q_fp", "c_fp", "distance", "min_c"))
         # the still-open queries are few after each round; cut the lineage here
         pending = pending.join(done.withColumnRenamed("q_fp", "fp"), "fp", "left_anti").checkpoint(eager=True)
-    rest = pending
-    n_rest = rest.count()
-    scans = []
-    if n_rest:
-        blocks = max(1, -(-n_rest // scan_block))
-        rest = rest.withColumn("_block", F.pmod(F.xxhash64("fp"), F.lit(blocks)))
-        for b in range(blocks):
-            block = rest.filter(F.col("_block") == b).select(F.col("fp").alias("q_fp"), F.col("words").alias("qw"))
-            scan = cf.select(F.col("fp").alias("c_fp"), F.col("words").alias("cw"), "min_c", "n").join(
-                F.broadcast(block))
-            scans.append(scan.select("q_fp", "c_fp", hamming(F.col("qw"), F.col("cw"), nw).alias("distance"),
-                                     "min_c", "n"))
-    cols = ["q_fp", "c_fp", "distance", "min_c", "n"]
-    parts = [f.select(*cols) for f in found + scans]
-    fp_pairs = parts[0] if parts else _no_pairs(queries.sparkSession)
-    for f in parts[1:]:
-        fp_pairs = fp_pairs.unionByName(f)
+
+    def nearest(left: pa.Table, right: pa.Table) -> pa.Table:
+        right = right.sort_by("min_c")  # of equally near fingerprints, that with the smallest key comes first
+        x, y, distance = nearest_words(matrix(left["words"], np.int64), matrix(right["words"], np.int64), k)
+        return pa.table({"q_fp": left["fp"].take(x), "c_fp": right["fp"].take(y), "distance": pa.array(distance, pa.int32()),
+                         "min_c": right["min_c"].take(y)})
+
+    fp_pairs = reduce(DataFrame.unionByName, found, compare_in_blocks(
+        pending, cf.drop("n"), "fp", "fp", nearest, "q_fp string, c_fp string, distance int, min_c long", scan_block))
     # the k nearest images lie in the k nearest fingerprints by (distance, smallest key)
     best_fps = top_k(fp_pairs, ["q_fp"], ["distance", "min_c"], k, "_r").drop("_r")
     members = top_k(corpus.select(F.col("fp").alias("c_fp"), c_key), ["c_fp"], [c_key], k, "_m").drop("_m")
