@@ -50,4 +50,5 @@ def value_at(points: DataFrame, blocks: DataFrame, point: str, key: str, at: str
     micros = F.unix_micros(at) + _ZERO
     asked = points.select(point, key, micros.alias("_at"), F.explode(F.sequence(F.lit(0), F.lit(LENGTHS))).alias("length"))
     asked = asked.select(point, key, "length", _shift("shiftright", F.col("_at"), F.col("length")).alias("number"))
-    return asked.join(blocks, [key, "length", "number"]).groupBy(point).agg(F.min("value").alias("value"))
+    # each point is 61 rows here, more than Spark expects: a sort-merge join sends neither side whole
+    return asked.hint("merge").join(blocks, [key, "length", "number"]).groupBy(point).agg(F.min("value").alias("value"))
