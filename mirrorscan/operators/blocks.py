@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 BLOCK = 32_768  # rows of each side in one block, about
 TILE = (16, 4096)  # fingerprints compared at a time; their distances stay in the processor's cache
@@ -23,16 +25,19 @@ def compare_in_blocks(left: DataFrame, right: DataFrame, left_key: str, right_ke
                       compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str, rows: int = BLOCK) -> DataFrame:
     """What ``compare`` returns for each pair of a block of ``left`` and a block of ``right``, as one table.
 
-    The keys deal the rows out to blocks, so they should differ from row to row. A block may be empty.
+    The keys deal the rows out to blocks, so they should differ from row to row. Empty blocks are not compared.
     """
+    nothing = to_arrow_schema(T.StructType.fromDDL(schema)).empty_table()
     n_left, n_right = (max(1, -(-side.count() // rows)) for side in (left, right))
 
     def dealt(side: DataFrame, key: str, own: str, n: int, other: str, n_other: int):
         block = F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
-        return side.select("*", block.alias(own), F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other)).groupBy("_left", "_right")
+        columns = [F.col(c).alias(c) for c in side.columns]  # both sides may come from one table, whose columns Spark would confuse
+        return side.select(*columns, block.alias(own), F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other)).groupBy("_left", "_right")
 
     return dealt(left, left_key, "_left", n_left, "_right", n_right).cogroup(
-        dealt(right, right_key, "_right", n_right, "_left", n_left)).applyInArrow(compare, schema)
+        dealt(right, right_key, "_right", n_right, "_left", n_left)).applyInArrow(
+            lambda a, b: compare(a, b) if len(a) and len(b) else nothing, schema)
 
 
 def matrix(column: pa.ChunkedArray, kind: type) -> np.ndarray:
@@ -82,3 +87,56 @@ def nearest_words(a: np.ndarray, b: np.ndarray, k: int) -> tuple[np.ndarray, np.
         order = order[place < k]
         found.append(np.stack([x[order] + i, y[order], distance[order]]))
     return tuple(np.concatenate(found, axis=1))
+
+
+class Screen:
+    """Vectors to compare others with: single precision tells which may be near enough, and only those are measured."""
+
+    ROWS, COLUMNS = 256, 4096  # vectors compared at a time
+    SLACK = 2e-5  # share of the squared lengths that covers all rounding in single precision
+
+    def __init__(self, vectors: np.ndarray):
+        self.vectors = vectors.astype(np.float64)
+        squares = (self.vectors ** 2).sum(1)
+        self.kind = np.float32 if squares.max(initial=0) < 1e30 else np.float64
+        self.table = np.column_stack([-2 * self.vectors, squares * (1 - self.SLACK)]).astype(self.kind).T.copy()
+
+    def measured(self, others: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return ((others[x] - self.vectors[y]) ** 2).sum(1)
+
+    def within(self, others: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(row of ``others``, row here, squared distance) of all pairs within the bound of their row of ``others``, by row."""
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        squares = (others ** 2).sum(1)
+        kind = self.kind if squares.max(initial=0) < 1e30 else np.float64
+        left = np.column_stack([others, np.ones(len(others))]).astype(kind)
+        most = np.nextafter((bound - squares * (1 - self.SLACK)).astype(kind), kind(np.inf))[:, None]
+        for j in range(0, len(self.vectors), self.COLUMNS):
+            part = self.table[:, j:j + self.COLUMNS]
+            x, y = np.divmod(np.flatnonzero(left @ part <= most), part.shape[1])
+            distance = self.measured(others, x, y + j)
+            near = distance <= bound[x]
+            found.append((x[near], y[near] + j, distance[near]))
+        x, y, distance = map(np.concatenate, zip(*found))
+        order = np.lexsort((y, distance, x))
+        return x[order], y[order], distance[order]
+
+    def nearest(self, others: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(row of ``others``, row here, squared distance) of the ``k`` nearest rows here; of equally near ones, the first."""
+        some = self.table[:, :self.COLUMNS]
+        bound = np.full(len(others), np.inf)
+        if some.shape[1] > k:  # the k-th distance among some rows bounds the k-th among all
+            picked = np.argpartition(np.column_stack([others, np.ones(len(others))]).astype(self.kind) @ some, k - 1, axis=1)[:, :k]
+            bound = self.measured(others, np.repeat(np.arange(len(others)), k), picked.ravel()).reshape(-1, k).max(1)
+        x, y, distance = self.within(others, bound)
+        first = np.arange(len(x)) - np.searchsorted(x, x) < k
+        return x[first], y[first], distance[first]
+
+
+def in_slices(others: np.ndarray, search: Callable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``search`` finds for all rows of ``others``, asked for a few at a time."""
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for i in range(0, len(others), Screen.ROWS):
+        x, y, distance = search(others[i:i + Screen.ROWS])
+        found.append((x + i, y, distance))
+    return tuple(map(np.concatenate, zip(*found)))

@@ -67,8 +67,7 @@ def vector_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def vector_search(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest other images of every stored embedding, exactly."""
-    return vx.knn(current_vectors(spark, root).select("image_id", "embedding"), NEIGHBOURS, exact=True,
-                  partitions=vector_partitions(spark, root))
+    return vx.knn(current_vectors(spark, root).select("image_id", "embedding"), NEIGHBOURS, exact=True)
 
 
 def approx_vector_search(spark: SparkSession, root: str) -> DataFrame:
@@ -78,15 +77,7 @@ def approx_vector_search(spark: SparkSession, root: str) -> DataFrame:
 
 def vector_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Per embedding: how many others lie within the near-copy distance, and the nearest."""
-    vecs = current_vectors(spark, root).select("image_id", "embedding")
-    pairs = vx.within(vecs, NEAR_COPY, partitions=vector_partitions(spark, root))
-    per = pairs.groupBy("image_id").agg(
-        F.count(F.lit(1)).alias("n_close"),
-        F.min(F.struct("distance", "neighbor_id")).alias("_best"))
-    out = vecs.select("image_id").join(per, "image_id", "left")
-    return out.select("image_id", F.coalesce("n_close", F.lit(0)).cast("bigint").alias("n_close"),
-                      F.col("_best.neighbor_id").alias("nearest_id"),
-                      F.col("_best.distance").alias("nearest_distance"))
+    return vx.near_copies(current_vectors(spark, root).select("image_id", "embedding"), NEAR_COPY)
 
 
 def projection_signatures(spark: SparkSession, root: str) -> DataFrame:
@@ -123,12 +114,9 @@ def hash_embedding_agreement(spark: SparkSession, root: str) -> DataFrame:
     near_fps = (pairs.filter(F.col("q_fp") != F.col("c_fp")).select(F.col("q_fp").alias("fp"))
                 .unionByName(fps.filter("n >= 2").select("fp")).distinct())
     hash_near = both.select("image_id", "fp").join(near_fps.withColumn("hash_near", F.lit(True)), "fp", "left")
-    # near pairs over the stored partitions of all vectors, kept when both ends have a hash too
-    ids = both.select("image_id")
-    vec_pairs = vx.within(vecs, NEAR_COPY, partitions=vector_partitions(spark, root))
-    vec_pairs = (vec_pairs.join(ids, "image_id", "left_semi")
-                 .join(ids.withColumnRenamed("image_id", "neighbor_id"), "neighbor_id", "left_semi"))
-    vec_near = vec_pairs.select("image_id").distinct().withColumn("vector_near", F.lit(True))
+    # only images that have a hash too count as near copies
+    vec_near = vx.near_copies(both.select("image_id", "embedding"), NEAR_COPY).filter("n_close > 0")
+    vec_near = vec_near.select("image_id", F.lit(True).alias("vector_near"))
     flags = hash_near.join(vec_near, "image_id", "left").select(
         F.coalesce("hash_near", F.lit(False)).alias("hash_near"),
         F.coalesce("vector_near", F.lit(False)).alias("vector_near"))
