@@ -2,8 +2,8 @@
 
 Some searches leave nothing to look up: fingerprints of 64 bits of which 16 may differ, or the nearest of vectors that lie
 about equally far from each other. There nearly every pair counts, so a comparison must cost next to nothing. Both tables
-are cut into blocks of at most ``BLOCK`` rows, about. Each pair of blocks is one group, which a task compares in NumPy,
-tile by tile. So memory doesn't grow with the tables, and a row is sent once for each block of the other table.
+are cut into blocks of at most ``BLOCK`` rows, about, and each block is stored once, as one row. A task reads a pair of
+blocks and compares them in NumPy, tile by tile. So neither memory nor disk grows with the number of pairs.
 """
 
 from __future__ import annotations
@@ -14,30 +14,49 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+
+from mirrorscan.sources.store import work_root
 
 BLOCK = 32_768  # rows of each side in one block, about
 TILE = (16, 4096)  # fingerprints compared at a time; their distances stay in the processor's cache
 
 
+def _packed(side: DataFrame, key: str, rows: int) -> tuple[DataFrame, int]:
+    """A stored table with one row for each block of ``side``, alone in its partition, and the number of blocks."""
+    n = max(1, -(-side.count() // rows))
+
+    def pack(batches):
+        batches = [b for b in batches if b.num_rows]
+        if batches:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batches[0].schema) as out:
+                out.write_table(pa.Table.from_batches(batches).combine_chunks())
+            yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block"])
+
+    dealt = side.repartitionById(n, F.pmod(F.xxhash64(key), F.lit(n)).cast("int"))
+    return dealt.mapInArrow(pack, "block binary").checkpoint(), n
+
+
 def compare_in_blocks(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                       compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str, rows: int = BLOCK) -> DataFrame:
     """What ``compare`` returns for each pair of a block of ``left`` and a block of ``right``, as one table.
 
-    The keys deal the rows out to blocks, so they should differ from row to row. Empty blocks are not compared.
+    The keys deal the rows out to blocks, so they should differ from row to row. Empty blocks are not compared. A table
+    given as both sides is stored once.
     """
-    nothing = to_arrow_schema(T.StructType.fromDDL(schema)).empty_table()
-    n_left, n_right = (max(1, -(-side.count() // rows)) for side in (left, right))
-
-    def dealt(side: DataFrame, key: str, own: str, n: int, other: str, n_other: int):
-        block = F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
-        columns = [F.col(c).alias(c) for c in side.columns]  # both sides may come from one table, whose columns Spark would confuse
-        return side.select(*columns, block.alias(own), F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other)).groupBy("_left", "_right")
-
-    return dealt(left, left_key, "_left", n_left, "_right", n_right).cogroup(
-        dealt(right, right_key, "_right", n_right, "_left", n_left)).applyInArrow(
-            lambda a, b: compare(a, b) if len(a) and len(b) else nothing, schema)
+    work_root(left.sparkSession)  # makes sure checkpoints have a folder
+    a, n_left = _packed(left, left_key, rows)
+    b, n_right = (a, n_left) if right is left and right_key == left_key else _packed(right, right_key, rows)
+
+    def run(batches):
+        for batch in batches:
+            for x, y in zip(*batch.columns):
+                yield from compare(*(pa.ipc.open_stream(block.as_buffer()).read_all() for block in (x, y))).to_batches()
+
+    pairs = a.select(F.col("block").alias("_left")).hint("shuffle_replicate_nl").crossJoin(b.select(F.col("block").alias("_right")))
+    # what a task finds for one block of the left in several of the right is reduced before it is shuffled
+    tasks = max(n_left, 3 * left.sparkSession.sparkContext.defaultParallelism)
+    return pairs.mapInArrow(run, schema).coalesce(min(tasks, n_left * n_right))
 
 
 def matrix(column: pa.ChunkedArray, kind: type) -> np.ndarray:

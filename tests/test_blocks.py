@@ -56,3 +56,9 @@ def test_points_with_their_blocks_of_time_are_never_sent_whole(spark):
     blocks = spark.sql("select 'a' as fp, 60 as length, 0L as number, 7L as value")
     found = value_at(points, blocks, "p", "fp", "at")
     assert "BroadcastHashJoin" not in _plan(found) and [tuple(r) for r in found.collect()] == [(1, 7)]
+
+
+def test_rows_are_stored_once_however_many_blocks_there_are(spark):
+    (q, _), (c, _) = _table(spark, 50), _table(spark, 90)
+    plan = _plan(hamming_join(q, c, 10, 1, block=10))
+    assert "CartesianProduct" in plan and "Generate" not in plan and "Exchange" not in plan
