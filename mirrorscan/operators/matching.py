@@ -96,15 +96,22 @@ def _words_scheme(q: DataFrame, c: DataFrame, n_words: int, radius: int) -> Data
         entries = pa.StructArray.from_arrays([pa.array(order.ravel(), pa.int32()), pa.array(before.ravel(), pa.int64())], ["band", "before"])
         return pa.ListArray.from_arrays(pa.array(np.arange(len(column) + 1) * order.shape[1], pa.int32()), entries)
 
-    def looked_up(side: DataFrame, key: str, words: str) -> DataFrame:
-        rows = side.filter(F.col(words).isNotNull()).select(key, words, F.explode(F.arrow_udf(pick, places)(words)).alias("e"))
-        return rows.select(key, words, "e.*", F.element_at(words, F.col("e.band") + 1).alias("val"))
+    rarest = F.arrow_udf(pick, places)
 
-    cand = looked_up(q, "qk", "qw").hint("merge").join(looked_up(c, "ck", "cw").drop("before"), ["band", "val"])
+    def looked_up(side: DataFrame, words: str) -> DataFrame:
+        """Each distinct fingerprint with its rarest words, without its key; equal for both sides if they are one table."""
+        rows = side.select(F.col(words).alias("w")).filter("w is not null").distinct()
+        rows = rows.select("w", F.explode(rarest("w")).alias("e"))
+        return rows.select(F.col("w").alias(words), F.col("e.band").alias("band"), F.element_at("w", F.col("e.band") + 1).alias("val"),
+                           F.col("e.before").alias(f"{words}_before"))
+
+    cand = looked_up(q, "qw").hint("merge").join(looked_up(c, "cw"), ["band", "val"])
     # keep the pair only at the rarest word that both share
     shared = reduce(lambda x, y: x.bitwiseOR(y), [F.when(F.col("qw")[i] == F.col("cw")[i], F.lit(1 << i).cast("long")).otherwise(F.lit(0).cast("long"))
                                                   for i in range(n_words)])
-    return cand.filter(shared.bitwiseAND(F.col("before")) == 0).select("qk", "ck", "qw", "cw")
+    cand = cand.filter(shared.bitwiseAND(F.col("qw_before").bitwiseOR(F.col("cw_before"))) == 0).select("qw", "cw")
+    near = cand.filter(hamming(F.col("qw"), F.col("cw"), n_words) <= radius)
+    return near.hint("merge").join(q, "qw").hint("merge").join(c, "cw").select("qk", "ck", "qw", "cw")
 
 
 def _band_entries(words: str, n_words: int, radius: int, sparse_top: bool) -> Column:

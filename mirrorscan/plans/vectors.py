@@ -113,11 +113,12 @@ def hash_embedding_agreement(spark: SparkSession, root: str) -> DataFrame:
     pairs = hamming_join(fps, fps, int(params["radius"]), n_words(int(params["hash_size"])))
     near_fps = (pairs.filter(F.col("q_fp") != F.col("c_fp")).select(F.col("q_fp").alias("fp"))
                 .unionByName(fps.filter("n >= 2").select("fp")).distinct())
-    hash_near = both.select("image_id", "fp").join(near_fps.withColumn("hash_near", F.lit(True)), "fp", "left")
+    # nearly every image may have a near copy, so neither list of them is sent whole
+    hash_near = both.select("image_id", "fp").join(near_fps.withColumn("hash_near", F.lit(True)).hint("merge"), "fp", "left")
     # only images that have a hash too count as near copies
     vec_near = vx.near_copies(both.select("image_id", "embedding"), NEAR_COPY).filter("n_close > 0")
     vec_near = vec_near.select("image_id", F.lit(True).alias("vector_near"))
-    flags = hash_near.join(vec_near, "image_id", "left").select(
+    flags = hash_near.join(vec_near.hint("merge"), "image_id", "left").select(
         F.coalesce("hash_near", F.lit(False)).alias("hash_near"),
         F.coalesce("vector_near", F.lit(False)).alias("vector_near"))
     return flags.groupBy("hash_near", "vector_near").agg(F.count(F.lit(1)).alias("n_images"))

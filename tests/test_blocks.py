@@ -62,3 +62,13 @@ def test_rows_are_stored_once_however_many_blocks_there_are(spark):
     (q, _), (c, _) = _table(spark, 50), _table(spark, 90)
     plan = _plan(hamming_join(q, c, 10, 1, block=10))
     assert "CartesianProduct" in plan and "Generate" not in plan and "Exchange" not in plan
+
+
+def test_keys_are_left_out_of_the_lookup_of_words(spark):
+    q, a = _table(spark, 30, 16)
+    twice = q.union(q.selectExpr("fp + 100", "words"))
+    found = hamming_join(twice, q, 10, 16)
+    lookups = [line for line in _plan(found).splitlines() if "Generate explode" in line]
+    assert lookups and not any("qk#" in line or "ck#" in line for line in lookups)
+    near = [(i, j, d) for (i, j), d in np.ndenumerate(_distances(a, a)) if d <= 10]
+    assert sorted(map(tuple, found.collect())) == sorted(near + [(i + 100, j, d) for i, j, d in near])
