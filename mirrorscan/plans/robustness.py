@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,18 +42,16 @@ _MOVED = T.StructType([T.StructField("edit", T.StringType()), T.StructField("has
                        T.StructField("distance", T.IntegerType())])
 
 
-@F.pandas_udf(T.StructType([T.StructField("moved", T.ArrayType(_MOVED)),
-                            T.StructField("words", T.ArrayType(T.ArrayType(T.LongType())))]))
-def _compared(grays: pd.Series, widths: pd.Series) -> pd.DataFrame:
+_COMPARED = T.StructType([T.StructField("moved", T.ArrayType(_MOVED)),
+                          T.StructField("words", T.ArrayType(T.ArrayType(T.LongType())))])
+
+
+def _compared(gray: np.ndarray) -> dict:
     """How many bits each edit changes at each hash size, and the unedited picture's words for each hash size."""
-    moved, words = [], []
-    for data, width in zip(grays, widths, strict=True):
-        gray = np.frombuffer(data, np.uint8).reshape(-1, width)
-        own = {n: dhash.hash_bits(gray, n) for n in HASH_SIZES}
-        moved.append([{"edit": name, "hash_size": n, "distance": int((dhash.hash_bits(edited, n) != own[n]).sum())}
-                      for name, edited in ((name, edit(gray)) for name, edit in EDITS.items()) for n in HASH_SIZES])
-        words.append([dhash.pack(own[n], n)[1] for n in HASH_SIZES])
-    return pd.DataFrame({"moved": moved, "words": words})
+    own = {n: dhash.hash_bits(gray, n) for n in HASH_SIZES}
+    moved = [{"edit": name, "hash_size": n, "distance": int((dhash.hash_bits(edited, n) != own[n]).sum())}
+             for name, edited in ((name, edit(gray)) for name, edit in EDITS.items()) for n in HASH_SIZES]
+    return {"moved": moved, "words": [dhash.pack(own[n], n)[1] for n in HASH_SIZES]}
 
 
 def edit_distances(images: DataFrame) -> DataFrame:
@@ -63,8 +60,8 @@ def edit_distances(images: DataFrame) -> DataFrame:
     The edit 'other' stands for no edit but another picture: the one with the next larger id.
     """
     store.work_root(images.sparkSession)  # makes sure checkpoints have a folder
-    grays = image_features(images.select("image_id", "content"), ("valid", "width", "gray")).filter("valid")
-    rows = grays.select("image_id", _compared("gray", "width").alias("c")).select("image_id", "c.*").dropDuplicates(["image_id"])
+    compared = image_features(images.select("image_id", "content"), ("valid",), measures={"c": (_COMPARED, _compared)})
+    rows = compared.filter("valid").select("image_id", "c.*").dropDuplicates(["image_id"])
     placed = dense_number(rows, ["image_id"], "place")
     following = placed.select((F.col("place") - 1).alias("place"), F.col("words").alias("others"))
     others = placed.join(following, "place").select(F.explode(F.array(*[
